@@ -56,9 +56,10 @@ def require_columns(df: DataFrame, required: Iterable[str], name: str = "rejecte
     rejected rows once an action on the kept rows has run. The count is gathered while the data
     streams through, so it costs no extra pass.
     """
+    types = dict(df.dtypes)
     cond = F.lit(True)
     for c in required:
-        cond = cond & is_present(c)
+        cond = cond & (is_present(c) if types.get(c) == "string" else F.col(c).isNotNull())
     obs = Observation(name)
     marked = df.withColumn("_ok", cond)
     marked = marked.observe(obs, F.count(F.when(~F.col("_ok"), 1)).alias("rejected"),

@@ -59,17 +59,30 @@ def _blocked(df: DataFrame, seq: str, block_width: int) -> DataFrame:
     return df.withColumn("_blk", F.floor(F.col(seq) / F.lit(block_width)).cast("long"))
 
 
+def running_sum(df: DataFrame, keys: Sequence[str], seq: str, value: str | Column, out: str,
+                block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
+    """For every row, the sum of ``value`` over the rows of its keys with ``seq`` at most its own.
+
+    With no keys this is a running total over the whole table, still computed block by block.
+    """
+    v = F.col(value) if isinstance(value, str) else value
+    b = _blocked(df, seq, block_width).withColumn("_v", v)
+    keys = list(keys)
+    local = b.withColumn("_loc", F.sum("_v").over(Window.partitionBy(*keys, "_blk").orderBy(seq)
+                                                  .rowsBetween(Window.unboundedPreceding, 0)))
+    summary = b.groupBy(*keys, "_blk").agg(F.sum("_v").alias("_n"))
+    prior = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(*keys, "_blk", F.coalesce(F.sum("_n").over(prior), F.lit(0)).alias("_off"))
+    return (local.join(summary, [*keys, "_blk"])
+            .withColumn(out, (F.col("_loc") + F.col("_off")))
+            .drop("_blk", "_v", "_loc", "_off"))
+
+
 def running_count(df: DataFrame, key: str, seq: str, out: str = "n_so_far",
                   block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
     """For every row, the number of rows of its key with ``seq`` at most its own."""
-    b = _blocked(df, seq, block_width)
-    local = b.withColumn("_rn", F.row_number().over(Window.partitionBy(key, "_blk").orderBy(seq)))
-    summary = b.groupBy(key, "_blk").agg(F.count(F.lit(1)).alias("_n"))
-    prior = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(key, "_blk", F.coalesce(F.sum("_n").over(prior), F.lit(0)).alias("_off"))
-    return (local.join(summary, [key, "_blk"])
-            .withColumn(out, (F.col("_rn") + F.col("_off")).cast("long"))
-            .drop("_blk", "_rn", "_off"))
+    counted = running_sum(df, [key], seq, F.lit(1).cast("long"), out, block_width)
+    return counted.withColumn(out, F.col(out).cast("long"))
 
 
 def keyed_runs(df: DataFrame, key: str, seq: str, value: str, amount: str,
