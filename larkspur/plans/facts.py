@@ -176,11 +176,11 @@ def write_history_text(history: DataFrame, path: str) -> DataFrame:
     and read it back."""
     spark = history.sparkSession
     text = history.select("user_id", F.col("n_items").cast("string"), F.to_json("items").alias("items"))
-    text.write.mode("overwrite").option("sep", "\x01").option("quote", "").option("escape", "") \
-        .option("compression", "bzip2").csv(path)
+    from larkspur.sources.files import read_delimited, write_delimited
+    write_delimited(text, path, "\x01", "bzip2")
     schema = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("n_items", T.LongType()),
                            T.StructField("items", T.StringType())])
-    back = spark.read.schema(schema).option("sep", "\x01").option("quote", "").csv(path)
+    back = read_delimited(spark, path, schema)
     return back.select("user_id", "n_items", F.from_json("items", HISTORY_ITEM).alias("items"))
 
 

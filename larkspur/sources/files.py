@@ -38,24 +38,25 @@ def read_staging_csv(spark: SparkSession, path: str, schema: T.StructType, sep:
 def write_delimited(df: DataFrame, path: str, sep: str = "\x01", compression: str | None = None,
                     partition_by: Sequence[str] = ()) -> None:
     """Replace a table with headerless delimited text; null is an empty field, nothing is quoted."""
-    w = df.write.mode("overwrite").option("sep", sep).option("quote", "\u0000").option("escape", "\u0000") \
-        .option("nullValue", "").option("emptyValue", "")
+    out = df.hint("rebalance", *partition_by) if partition_by else df
+    w = out.write.mode("overwrite").options(**text_options(sep))
     if compression:
         w = w.option("compression", compression)
     if partition_by:
-        w = df.hint("rebalance", *partition_by).write.mode("overwrite").option("sep", sep) \
-            .option("quote", "\u0000").option("escape", "\u0000").option("nullValue", "").option("emptyValue", "") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-        if compression:
-            w = w.option("compression", compression)
+        w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     w.csv(path)
 
 
+def text_options(sep: str) -> dict:
+    """Delimited text without quoting or white-space trimming; null is an empty field."""
+    return {"sep": sep, "quote": "\u0000", "escape": "\u0000", "nullValue": "", "emptyValue": "",
+            "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = "\x01") -> DataFrame:
     """Headerless delimited text (compressed or not, partition folders discovered) with a schema;
     an empty field reads as null."""
-    return spark.read.schema(schema).option("sep", sep).option("quote", "\u0000").option("escape", "\u0000") \
-        .option("nullValue", "").option("mode", "FAILFAST").csv(path)
+    return spark.read.schema(schema).options(**text_options(sep)).option("mode", "FAILFAST").csv(path)
 
 
 def read_numbered_lines(spark: SparkSession, path: str, path_glob: str | None = None) -> DataFrame:
