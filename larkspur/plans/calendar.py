@@ -75,7 +75,7 @@ class Calendar:
         return 1 + len(self.spec.lookbacks)
 
     def day_rows(self) -> list[tuple]:
-        """(day, cut index, position) for every day of every window."""
+        """(day, cut index, position, window start) for every day of every window."""
         out = []
         for ci, c in enumerate(self.cuts):
             wins = [(0, c.label[0], c.label[1])]
@@ -84,13 +84,14 @@ class Calendar:
             for pos, s, e in wins:
                 d = s
                 while d <= e:
-                    out.append((d, ci, pos))
+                    out.append((d, ci, pos, s))
                     d += dt.timedelta(days=1)
         return out
 
     def days_frame(self, spark: SparkSession) -> DataFrame:
+        """``day_rows`` as (pay_dt, _cut, _pos, _start)."""
         schema = T.StructType([T.StructField("pay_dt", T.DateType()), T.StructField("_cut", T.IntegerType()),
-                               T.StructField("_pos", T.IntegerType())])
+                               T.StructField("_pos", T.IntegerType()), T.StructField("_start", T.DateType())])
         return spark.createDataFrame(self.day_rows(), schema)
 
     def cut_windows_literal(self) -> F.Column:

@@ -2,26 +2,31 @@
 
 Plan, for every feature table:
 
-1. clean leaf items, partitioned on (user_id, pay_dt);
-2. reduce to one row per (user, day[, group]) without a further shuffle;
-3. join the days to the calendar's (day, cut, position) table, whose size is fixed by the
+1. clean leaf items (the duplicate collapse shuffles on the whole leaf key, with a partial
+   aggregate before the shuffle, so neither a busy buyer nor a pile of copies lands in one task);
+2. reduce to one row per (user, day[, group]) with partial aggregation;
+3. repartition those rows by user: a user now has a bounded number of rows (a few per calendar
+   day), so every later step runs inside that partitioning without another shuffle;
+4. join the days to the calendar's (day, cut, position) table, whose size is fixed by the
    calendar parameters and so safe to broadcast;
-4. one aggregation keyed by (user[, group], cut) that folds every window position of the cut
-   into arrays with conditional sums (partial aggregation runs before the shuffle);
-5. zero-filled rows come from exploding the literal list of cuts per user, unioned into that
-   same aggregation, so there is no cross join and no extra join;
-6. the per-position arrays are turned back into one row per window with ``inline``.
-
-Distinct orders per window are counted exactly: day counts are summed, and for the rare order
-whose items fall on several days a correction row removes the extra counts.
+5. one aggregation keyed by (user[, group], cut) that folds every window position of the cut
+   into arrays with conditional sums;
+6. zero-filled cuts come from the user's first row, which also joins one calendar row per cut
+   (and per fill value), so there is no cross join, no second scan and no extra join;
+7. the per-position arrays are turned back into one row per window with ``explode``.
+
+Distinct orders per window are counted exactly without a second pass: each (order, day) row
+carries the order's previous pay day, and counts in a window only when that day is missing or
+before the window's start, i.e. on the order's first day inside the window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from larkspur.plans.calendar import SHOP_CALENDAR, Calendar, CalendarSpec, build_calendar, pay_date_range
 from larkspur.plans.orders import item_measures
@@ -29,6 +34,9 @@ from larkspur.plans.orders import item_measures
 # A calendar's (day, cut, position) table is broadcast when it has at most this many rows.
 CALENDAR_BROADCAST_ROWS = 2_000_000
 
+# Join key of the calendar rows that give a user every cut; no day number is this small.
+FILL_KEY = -(10 ** 9)
+
 TOTALS = ["revenue", "base_revenue", "discount_amount", "coupon_cnt", "event_pe_cnt", "event_ste_cnt"]
 
 
@@ -41,49 +49,66 @@ def _days(spark: SparkSession, cal: Calendar) -> DataFrame:
     return F.broadcast(days) if len(cal.day_rows()) <= CALENDAR_BROADCAST_ROWS else days
 
 
-def _order_corrections(items: DataFrame, keys: Sequence[str], cal: Calendar) -> DataFrame:
-    """Rows ``(keys, pay_dt, _n_orders = 1 - c)`` that undo double counts of multi-day orders.
+def _day_number(col: str | Column) -> Column:
+    return F.unix_date(F.col(col) if isinstance(col, str) else col)
+
 
-    For an order on c > 1 distinct days of one window, the day counts add c; one correction per
-    (order, window) adds ``1 - c``. Only orders spanning several days produce rows.
+def _calendar_keys(spark: SparkSession, cal: Calendar, fill_keys: Sequence[str],
+                   fills: Sequence[Mapping] | None, types: Mapping[str, T.DataType]) -> DataFrame:
+    """Calendar rows keyed by ``_jd`` (day number), plus one ``FILL_KEY`` row per cut and fill.
+
+    Columns: _jd, _cut, _pos, _start and ``_fill_<key>`` for each key after user_id.
     """
-    spark = items.sparkSession
-    per_day = items.select(*keys, "order_id", "pay_dt").distinct()
-    multi = (per_day.groupBy(*keys, "order_id").agg(F.count(F.lit(1)).alias("_nd"))
-             .where("_nd > 1").drop("_nd"))
-    rows = per_day.join(multi, [*keys, "order_id"], "left_semi").join(_days(spark, cal), "pay_dt")
-    return (rows.groupBy(*keys, "order_id", "_cut", "_pos").agg(F.count(F.lit(1)).alias("_c"))
-            .select(*keys, "_cut", "_pos", (F.lit(1) - F.col("_c")).cast("long").alias("_n_orders")))
+    days = cal.days_frame(spark).select(_day_number("pay_dt").alias("_jd"), "_cut", "_pos", "_start",
+                                        *[F.lit(None).cast(types[k]).alias(f"_fill_{k}") for k in fill_keys])
+    n = len(cal.day_rows())
+    if fills is not None:
+        fill_rows = [(FILL_KEY, ci, None, None, *[f.get(k) for k in fill_keys])
+                     for ci in range(len(cal.cuts)) for f in fills]
+        schema = T.StructType([T.StructField("_jd", T.IntegerType()), T.StructField("_cut", T.IntegerType()),
+                               T.StructField("_pos", T.IntegerType()), T.StructField("_start", T.DateType()),
+                               *[T.StructField(f"_fill_{k}", types[k]) for k in fill_keys]])
+        days = days.unionByName(spark.createDataFrame(fill_rows, schema))
+        n += len(fill_rows)
+    return F.broadcast(days) if n <= CALENDAR_BROADCAST_ROWS else days
 
 
 def window_totals(daily: DataFrame, cal: Calendar, keys: Sequence[str], measures: Sequence[str],
-                  zero_keys: DataFrame | None = None, corrections: DataFrame | None = None) -> DataFrame:
+                  fills: Sequence[Mapping] | None = None, distinct_orders: str | None = None) -> DataFrame:
     """Per (keys, cut): for every measure an array over window positions of its sums.
 
-    ``daily`` holds one row per (keys, pay_dt) with the measure columns. ``zero_keys`` lists key
-    combinations that must get every cut even without data. ``corrections`` are extra rows with
-    explicit ``_cut`` and ``_pos``. Also returns ``_active``: 1 per position with any row.
+    ``daily`` holds rows keyed by ``keys`` (user_id first) and ``pay_dt`` with the measure
+    columns, already reduced to a bounded number of rows per user and day. With ``fills``, every
+    user gets every cut once per fill, a mapping of values for the keys after user_id (``[{}]``
+    when user_id is the only key); such cuts carry null sums. ``distinct_orders`` names a measure
+    that counts orders: it is added only where ``_prev_dt`` (the order's previous pay day) is
+    null or before the window's start. Also returns ``_active``: 1 per position with any row.
     """
     spark = daily.sparkSession
     npos = cal.positions()
-    exp = daily.join(_days(spark, cal), "pay_dt").select(*keys, "_cut", "_pos", *measures,
-                                                         F.lit(1).alias("_hit"))
-    parts = [exp]
-    if corrections is not None:
-        cols = [F.col(m) if m in corrections.columns else F.lit(None).cast(daily.schema[m].dataType).alias(m)
-                for m in measures]
-        parts.append(corrections.select(*keys, "_cut", "_pos", *cols, F.lit(None).cast("int").alias("_hit")))
-    if zero_keys is not None:
-        cuts = F.array(*[F.lit(i) for i in range(len(cal.cuts))])
-        parts.append(zero_keys.select(*keys, F.explode(cuts).alias("_cut"), F.lit(None).cast("int").alias("_pos"),
-                                      *[F.lit(None).cast(daily.schema[m].dataType).alias(m) for m in measures],
-                                      F.lit(None).cast("int").alias("_hit")))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
+    extra = [k for k in keys if k != "user_id"]
+    types = {f.name: f.dataType for f in daily.schema.fields}
+    rows = daily.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "user_id")
+    if fills is not None:
+        rows = rows.withColumn("_first", F.row_number().over(Window.partitionBy("user_id").orderBy("pay_dt")) == 1)
+        jd = F.when(F.col("_first"), F.array(_day_number("pay_dt"), F.lit(FILL_KEY))) \
+            .otherwise(F.array(_day_number("pay_dt")))
+    else:
+        jd = F.array(_day_number("pay_dt"))
+    rows = rows.withColumn("_jd", F.explode(jd))
+    exp = rows.join(_calendar_keys(spark, cal, extra, fills, types), "_jd")
+    data = F.col("_pos").isNotNull()
+    cols = [F.when(data, F.col(k)).otherwise(F.col(f"_fill_{k}")).alias(k) for k in extra]
+    vals = []
+    for m in measures:
+        v = F.col(m)
+        if m == distinct_orders:
+            v = F.when(F.col("_prev_dt").isNull() | (F.col("_prev_dt") < F.col("_start")), v).otherwise(F.lit(0))
+        vals.append(v.alias(m))
+    exp = exp.select("user_id", *cols, "_cut", "_pos", *vals, F.when(data, F.lit(1)).alias("_hit"))
     aggs = [F.array(*[F.sum(F.when(F.col("_pos") == p, F.col(m))) for p in range(npos)]).alias(m) for m in measures]
     aggs.append(F.array(*[F.max(F.when(F.col("_pos") == p, F.col("_hit"))) for p in range(npos)]).alias("_active"))
-    return rows.groupBy(*keys, "_cut").agg(*aggs)
+    return exp.groupBy(*keys, "_cut").agg(*aggs)
 
 
 def explode_windows(totals: DataFrame, cal: Calendar, keys: Sequence[str], measures: Sequence[str],
@@ -109,9 +134,14 @@ def explode_windows(totals: DataFrame, cal: Calendar, keys: Sequence[str], measu
 
 
 def _daily_user_totals(measures: DataFrame) -> DataFrame:
-    """One row per (user, day): distinct orders and sums of the item measures."""
+    """Rows per (user, day, previous day of the order): orders and sums of the item measures.
+
+    ``_prev_dt`` is the order's latest pay day before this one (null on its first day); nearly
+    every order has a single day, so this is about one row per user and day.
+    """
     per_order = measures.groupBy("user_id", "pay_dt", "order_id").agg(*[F.sum(m).alias(m) for m in TOTALS])
-    return per_order.groupBy("user_id", "pay_dt").agg(
+    prev = F.lag("pay_dt").over(Window.partitionBy("user_id", "order_id").orderBy("pay_dt"))
+    return per_order.withColumn("_prev_dt", prev).groupBy("user_id", "pay_dt", "_prev_dt").agg(
         F.count(F.lit(1)).alias("_n_orders"), *[F.sum(m).alias(m) for m in TOTALS])
 
 
@@ -119,12 +149,9 @@ def user_window_table(order_items: DataFrame, promotions: DataFrame, cal: Calend
                       include_label: bool = False) -> DataFrame:
     """Every clean user x cut x window, with activity, exact distinct orders and measure sums."""
     cal = cal or shop_calendar(order_items)
-    measures = item_measures(order_items, promotions)
-    daily = _daily_user_totals(measures)
-    users = daily.select("user_id").distinct()
-    corr = _order_corrections(measures, ["user_id"], cal)
+    daily = _daily_user_totals(item_measures(order_items, promotions))
     names = ["_n_orders", *TOTALS]
-    totals = window_totals(daily, cal, ["user_id"], names, zero_keys=users, corrections=corr)
+    totals = window_totals(daily, cal, ["user_id"], names, fills=[{}], distinct_orders="_n_orders")
     return explode_windows(totals, cal, ["user_id"], names, include_label=include_label)
 
 
@@ -157,8 +184,7 @@ def window_labels(order_items: DataFrame, cal: Calendar | None = None) -> DataFr
     cal = cal or shop_calendar(order_items)
     from larkspur.plans.orders import clean_items
     daily = clean_items(order_items).groupBy("user_id", "pay_dt").agg(F.count(F.lit(1)).alias("_n"))
-    users = daily.select("user_id").distinct()
-    totals = window_totals(daily, cal, ["user_id"], ["_n"], zero_keys=users)
+    totals = window_totals(daily, cal, ["user_id"], ["_n"], fills=[{}])
     t = explode_windows(totals, cal, ["user_id"], ["_n"], include_label=True).where("window = 'label'")
     return t.select("user_id", "ds_kind", "anchor_dt", F.col("start_dt").alias("y_start"),
                     F.col("end_dt").alias("y_end"), F.col("label").cast("int").alias("label"))
@@ -170,12 +196,12 @@ def window_product_features(order_items: DataFrame, promotions: DataFrame, barco
     cal = cal or shop_calendar(order_items)
     measures = item_measures(order_items, promotions)
     names = ["quantity", *TOTALS]
-    listed = measures.where(F.col("barcode").isin(*barcodes))
-    daily = listed.groupBy("user_id", "barcode", "pay_dt").agg(*[F.sum(m).alias(m) for m in names])
-    users = measures.select("user_id").distinct()
-    zero = users.select("user_id", F.explode(F.array(*[F.lit(b) for b in barcodes])).alias("barcode"))
-    totals = window_totals(daily, cal, ["user_id", "barcode"], names, zero_keys=zero)
-    t = explode_windows(totals, cal, ["user_id", "barcode"], names)
+    # Items of other products keep only the user present: their barcode and sums are null.
+    listed = F.col("barcode").isin(*barcodes)
+    daily = measures.groupBy("user_id", F.when(listed, F.col("barcode")).alias("barcode"), "pay_dt").agg(
+        *[F.sum(F.when(listed, F.col(m))).alias(m) for m in names])
+    totals = window_totals(daily, cal, ["user_id", "barcode"], names, fills=[{"barcode": b} for b in barcodes])
+    t = explode_windows(totals.where(F.col("barcode").isNotNull()), cal, ["user_id", "barcode"], names)
     longs = {"quantity", "coupon_cnt", "event_pe_cnt", "event_ste_cnt"}
     return t.select("user_id", "ds_kind", "anchor_dt", F.col("lookback").cast("int").alias("lookback"), "barcode",
                     *[F.coalesce(F.col(m), F.lit(0)).cast("long" if m in longs else "double").alias(m) for m in names])
@@ -194,7 +220,6 @@ def window_group_features(order_items: DataFrame, promotions: DataFrame, groups:
     g = groups.select("barcode", group_col)
     tagged = measures.join(g, "barcode", "left")
     daily = tagged.groupBy("user_id", group_col, "pay_dt").agg(*[F.sum(m).alias(m) for m in names])
-    # Null groups are kept as a group: key them with a flag so the aggregation treats them alike.
     totals = window_totals(daily, cal, ["user_id", group_col], names)
     t = explode_windows(totals, cal, ["user_id", group_col], names).where("active = 1")
     return t.select("user_id", "ds_kind", "anchor_dt", F.col("lookback").cast("int").alias("lookback"),
@@ -238,10 +263,9 @@ def training_vectors(order_items: DataFrame, promotions: DataFrame, cal: Calenda
     """
     cal = cal or shop_calendar(order_items)
     measures = item_measures(order_items, promotions)
-    daily = _daily_user_totals(measures).select("user_id", "pay_dt", "_n_orders", "revenue")
-    users = daily.select("user_id").distinct()
-    corr = _order_corrections(measures, ["user_id"], cal)
-    totals = window_totals(daily, cal, ["user_id"], ["_n_orders", "revenue"], zero_keys=users, corrections=corr)
+    daily = _daily_user_totals(measures).select("user_id", "pay_dt", "_prev_dt", "_n_orders", "revenue")
+    totals = window_totals(daily, cal, ["user_id"], ["_n_orders", "revenue"], fills=[{}],
+                           distinct_orders="_n_orders")
     cut = F.element_at(cal.cut_windows_literal(), F.col("_cut") + 1)
     order = sorted(range(len(cal.spec.lookbacks)), key=lambda j: cal.spec.lookbacks[j])
     feats = []
@@ -273,6 +297,9 @@ def train_purchase_classifier(order_items: DataFrame, promotions: DataFrame, cal
     test = rows.where("ds_kind = 'test'")
     model = RandomForestClassifier(numTrees=num_trees, seed=seed, labelCol="label",
                                    featuresCol="features").fit(train)
+    # Score with a copy: the fitted model keeps a training summary that refers to the session,
+    # and scoring ships the model to the executors.
+    model = model.copy()
     scored = model.transform(test)
     return scored.select("user_id", "label", vector_to_array("probability").alias("probability"),
                          F.col("prediction").cast("double").alias("prediction"))

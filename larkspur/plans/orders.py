@@ -1,9 +1,9 @@
 """Order items: cleaning, leaf deduplication and the per-item measures.
 
 An order item's leaf key is (user_id, pay_dt, barcode, order_id). Restated and repeated rows of a
-leaf collapse to the greatest by (load_dt, quantity, price). The shuffle for that collapse is on
-(user_id, pay_dt) only, so the later per-order and per-day reductions reuse it, and one buyer
-holding a large share of all rows is still spread over all of their days.
+leaf collapse to the greatest by (load_dt, quantity, price). That collapse is an aggregate on the
+whole leaf key, with a partial aggregate before its shuffle: copies of one row collapse where they
+are read, and a buyer, day or order holding a large share of all rows is spread over its leaves.
 """
 
 from __future__ import annotations
@@ -32,14 +32,9 @@ def present_items(order_items: DataFrame) -> DataFrame:
     return order_items.where(cond)
 
 
-def clean_items(order_items: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Present rows collapsed to one per leaf key, the greatest by (load_dt, quantity, price).
-
-    The output is hash-partitioned on (user_id, pay_dt).
-    """
-    rows = present_items(order_items)
-    rows = rows.repartition(partitions, "user_id", "pay_dt") if partitions else rows.repartition("user_id", "pay_dt")
-    return last_wins(rows, LEAF_KEY, ["load_dt", "quantity", "price"])
+def clean_items(order_items: DataFrame) -> DataFrame:
+    """Present rows collapsed to one per leaf key, the greatest by (load_dt, quantity, price)."""
+    return last_wins(present_items(order_items), LEAF_KEY, ["load_dt", "quantity", "price"])
 
 
 def latest_events(promotions: DataFrame) -> DataFrame:
