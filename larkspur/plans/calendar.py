@@ -74,6 +74,11 @@ class Calendar:
         """Window positions per cut: 0 is the label window, j is the j-th look-back of the spec."""
         return 1 + len(self.spec.lookbacks)
 
+    def window_positions(self) -> list[tuple[int, int]]:
+        """(cut index, position) of every window of the calendar."""
+        return [(ci, 0) for ci in range(len(self.cuts))] + [
+            (ci, 1 + self.spec.lookbacks.index(k)) for ci, c in enumerate(self.cuts) for k, _, _ in c.lookbacks]
+
     def day_rows(self) -> list[tuple]:
         """(day, cut index, position, window start) for every day of every window."""
         out = []
@@ -94,20 +99,16 @@ class Calendar:
                                T.StructField("_pos", T.IntegerType()), T.StructField("_start", T.DateType())])
         return spark.createDataFrame(self.day_rows(), schema)
 
-    def cut_windows_literal(self) -> F.Column:
-        """Per cut index, the array of its windows as (pos, window, lookback, start_dt, end_dt)."""
-        per_cut = []
-        for c in self.cuts:
-            wins = [F.struct(F.lit(0).alias("pos"), F.lit("label").alias("window"),
-                             F.lit(None).cast("int").alias("lookback"),
-                             F.lit(c.label[0]).alias("start_dt"), F.lit(c.label[1]).alias("end_dt"))]
+    def windows_frame(self, spark: SparkSession) -> DataFrame:
+        """One row per window: (_cut, _pos, ds_kind, cut_no, anchor_dt, window, lookback, start_dt, end_dt)."""
+        rows = []
+        for ci, c in enumerate(self.cuts):
+            rows.append((ci, 0, c.ds_kind, c.cut_no, c.anchor, "label", None, c.label[0], c.label[1]))
             for k, s, e in c.lookbacks:
-                wins.append(F.struct(F.lit(1 + self.spec.lookbacks.index(k)).alias("pos"),
-                                     F.lit("lookback").alias("window"), F.lit(k).alias("lookback"),
-                                     F.lit(s).alias("start_dt"), F.lit(e).alias("end_dt")))
-            per_cut.append(F.struct(F.lit(c.ds_kind).alias("ds_kind"), F.lit(c.anchor).alias("anchor_dt"),
-                                    F.array(*wins).alias("windows")))
-        return F.array(*per_cut)
+                rows.append((ci, 1 + self.spec.lookbacks.index(k), c.ds_kind, c.cut_no, c.anchor, "lookback", k, s, e))
+        schema = T.StructType([T.StructField("_cut", T.IntegerType()), T.StructField("_pos", T.IntegerType()),
+                               *CALENDAR_SCHEMA.fields])
+        return spark.createDataFrame(rows, schema)
 
 
 def build_calendar(spec: CalendarSpec, data_range: tuple[dt.date, dt.date] | None = None) -> Calendar:

@@ -9,11 +9,11 @@ Plan, for every feature table:
    day), so every later step runs inside that partitioning without another shuffle;
 4. join the days to the calendar's (day, cut, position) table, whose size is fixed by the
    calendar parameters and so safe to broadcast;
-5. one aggregation keyed by (user[, group], cut) that folds every window position of the cut
-   into arrays with conditional sums;
-6. zero-filled cuts come from the user's first row, which also joins one calendar row per cut
-   (and per fill value), so there is no cross join, no second scan and no extra join;
-7. the per-position arrays are turned back into one row per window with ``explode``.
+5. one aggregation keyed by (user[, group], cut, window position), and the cut's label taken
+   from position 0 with a window function over (user[, group], cut);
+6. zero-filled windows come from the user's first row, which also joins one calendar row per
+   window (and per fill value), so there is no cross join, no second scan and no extra join;
+7. the window's kind and dates are looked up in the calendar literal.
 
 Distinct orders per window are counted exactly without a second pass: each (order, day) row
 carries the order's previous pay day, and counts in a window only when that day is missing or
@@ -49,24 +49,32 @@ def _days(spark: SparkSession, cal: Calendar) -> DataFrame:
     return F.broadcast(days) if len(cal.day_rows()) <= CALENDAR_BROADCAST_ROWS else days
 
 
+def _windows(spark: SparkSession, cal: Calendar) -> DataFrame:
+    wins = cal.windows_frame(spark)
+    return F.broadcast(wins) if len(cal.window_positions()) <= CALENDAR_BROADCAST_ROWS else wins
+
+
 def _day_number(col: str | Column) -> Column:
     return F.unix_date(F.col(col) if isinstance(col, str) else col)
 
 
 def _calendar_keys(spark: SparkSession, cal: Calendar, fill_keys: Sequence[str],
                    fills: Sequence[Mapping] | None, types: Mapping[str, T.DataType]) -> DataFrame:
-    """Calendar rows keyed by ``_jd`` (day number), plus one ``FILL_KEY`` row per cut and fill.
+    """Calendar rows keyed by ``_jd`` (day number), plus one ``FILL_KEY`` row per window and fill.
 
-    Columns: _jd, _cut, _pos, _start and ``_fill_<key>`` for each key after user_id.
+    Columns: _jd, _cut, _pos, _start, ``_fill`` (true on the fill rows) and ``_fill_<key>`` for
+    each key after user_id.
     """
     days = cal.days_frame(spark).select(_day_number("pay_dt").alias("_jd"), "_cut", "_pos", "_start",
+                                        F.lit(False).alias("_fill"),
                                         *[F.lit(None).cast(types[k]).alias(f"_fill_{k}") for k in fill_keys])
     n = len(cal.day_rows())
     if fills is not None:
-        fill_rows = [(FILL_KEY, ci, None, None, *[f.get(k) for k in fill_keys])
-                     for ci in range(len(cal.cuts)) for f in fills]
+        fill_rows = [(FILL_KEY, ci, pos, None, True, *[f.get(k) for k in fill_keys])
+                     for ci, pos in cal.window_positions() for f in fills]
         schema = T.StructType([T.StructField("_jd", T.IntegerType()), T.StructField("_cut", T.IntegerType()),
                                T.StructField("_pos", T.IntegerType()), T.StructField("_start", T.DateType()),
+                               T.StructField("_fill", T.BooleanType()),
                                *[T.StructField(f"_fill_{k}", types[k]) for k in fill_keys]])
         days = days.unionByName(spark.createDataFrame(fill_rows, schema))
         n += len(fill_rows)
@@ -75,17 +83,17 @@ def _calendar_keys(spark: SparkSession, cal: Calendar, fill_keys: Sequence[str],
 
 def window_totals(daily: DataFrame, cal: Calendar, keys: Sequence[str], measures: Sequence[str],
                   fills: Sequence[Mapping] | None = None, distinct_orders: str | None = None) -> DataFrame:
-    """Per (keys, cut): for every measure an array over window positions of its sums.
+    """Per (keys, cut, window position): the sums of the measures, ``_active`` and ``_label``.
 
     ``daily`` holds rows keyed by ``keys`` (user_id first) and ``pay_dt`` with the measure
     columns, already reduced to a bounded number of rows per user and day. With ``fills``, every
-    user gets every cut once per fill, a mapping of values for the keys after user_id (``[{}]``
-    when user_id is the only key); such cuts carry null sums. ``distinct_orders`` names a measure
-    that counts orders: it is added only where ``_prev_dt`` (the order's previous pay day) is
-    null or before the window's start. Also returns ``_active``: 1 per position with any row.
+    user gets every window once per fill, a mapping of values for the keys after user_id (``[{}]``
+    when user_id is the only key); such windows carry null sums. ``distinct_orders`` names a
+    measure that counts orders: it is added only where ``_prev_dt`` (the order's previous pay day)
+    is null or before the window's start. ``_active`` is 1 where the window has a row, ``_label``
+    is 1 where the cut's label window (position 0) has one.
     """
     spark = daily.sparkSession
-    npos = cal.positions()
     extra = [k for k in keys if k != "user_id"]
     types = {f.name: f.dataType for f in daily.schema.fields}
     rows = daily.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "user_id")
@@ -97,40 +105,33 @@ def window_totals(daily: DataFrame, cal: Calendar, keys: Sequence[str], measures
         jd = F.array(_day_number("pay_dt"))
     rows = rows.withColumn("_jd", F.explode(jd))
     exp = rows.join(_calendar_keys(spark, cal, extra, fills, types), "_jd")
-    data = F.col("_pos").isNotNull()
+    data = ~F.col("_fill")
     cols = [F.when(data, F.col(k)).otherwise(F.col(f"_fill_{k}")).alias(k) for k in extra]
     vals = []
     for m in measures:
         v = F.col(m)
         if m == distinct_orders:
             v = F.when(F.col("_prev_dt").isNull() | (F.col("_prev_dt") < F.col("_start")), v).otherwise(F.lit(0))
-        vals.append(v.alias(m))
+        vals.append(F.when(data, v).alias(m))
     exp = exp.select("user_id", *cols, "_cut", "_pos", *vals, F.when(data, F.lit(1)).alias("_hit"))
-    aggs = [F.array(*[F.sum(F.when(F.col("_pos") == p, F.col(m))) for p in range(npos)]).alias(m) for m in measures]
-    aggs.append(F.array(*[F.max(F.when(F.col("_pos") == p, F.col("_hit"))) for p in range(npos)]).alias("_active"))
-    return exp.groupBy(*keys, "_cut").agg(*aggs)
+    grouped = exp.groupBy(*keys, "_cut", "_pos").agg(*[F.sum(m).alias(m) for m in measures],
+                                                     F.max("_hit").alias("_hit"))
+    label = F.max(F.when(F.col("_pos") == 0, F.col("_hit"))).over(Window.partitionBy(*keys, "_cut"))
+    return grouped.select(*keys, "_cut", "_pos", *measures, F.coalesce("_hit", F.lit(0)).alias("_active"),
+                          F.coalesce(label, F.lit(0)).alias("_label"))
 
 
 def explode_windows(totals: DataFrame, cal: Calendar, keys: Sequence[str], measures: Sequence[str],
                     include_label: bool = False) -> DataFrame:
-    """One row per (keys, cut, window) from ``window_totals`` output.
+    """One row per (keys, cut, window) from ``window_totals`` output, with the window's dates.
 
     Columns: keys, ds_kind, anchor_dt, window, lookback, start_dt, end_dt, ``label`` (activity in
     the cut's label window), ``active`` and each measure (null where the window had no rows).
     """
-    cut = F.element_at(cal.cut_windows_literal(), F.col("_cut") + 1)
-    t = totals.select(*keys, *measures, "_active", cut.alias("_c"))
-    wins = F.col("_c.windows") if include_label else F.filter(F.col("_c.windows"), lambda w: w["pos"] > 0)
-    exploded = t.select(*keys, *measures, "_active", F.col("_c.ds_kind").alias("ds_kind"),
-                        F.col("_c.anchor_dt").alias("anchor_dt"), F.explode(wins).alias("_w"))
-    at = F.col("_w.pos") + 1
-    return exploded.select(
-        *keys, "ds_kind", "anchor_dt", F.col("_w.window").alias("window"), F.col("_w.lookback").alias("lookback"),
-        F.col("_w.start_dt").alias("start_dt"), F.col("_w.end_dt").alias("end_dt"),
-        F.coalesce(F.element_at("_active", 1), F.lit(0)).alias("label"),
-        F.coalesce(F.element_at("_active", at), F.lit(0)).alias("active"),
-        *[F.element_at(m, at).alias(m) for m in measures],
-    )
+    t = totals if include_label else totals.where(F.col("_pos") > 0)
+    t = t.join(_windows(totals.sparkSession, cal), ["_cut", "_pos"])
+    return t.select(*keys, "ds_kind", "anchor_dt", "window", "lookback", "start_dt", "end_dt",
+                    F.col("_label").alias("label"), F.col("_active").alias("active"), *measures)
 
 
 def _daily_user_totals(measures: DataFrame) -> DataFrame:
@@ -185,7 +186,7 @@ def window_labels(order_items: DataFrame, cal: Calendar | None = None) -> DataFr
     from larkspur.plans.orders import clean_items
     daily = clean_items(order_items).groupBy("user_id", "pay_dt").agg(F.count(F.lit(1)).alias("_n"))
     totals = window_totals(daily, cal, ["user_id"], ["_n"], fills=[{}])
-    t = explode_windows(totals, cal, ["user_id"], ["_n"], include_label=True).where("window = 'label'")
+    t = explode_windows(totals.where(F.col("_pos") == 0), cal, ["user_id"], ["_n"], include_label=True)
     return t.select("user_id", "ds_kind", "anchor_dt", F.col("start_dt").alias("y_start"),
                     F.col("end_dt").alias("y_end"), F.col("label").cast("int").alias("label"))
 
@@ -241,42 +242,36 @@ def range_join(items: DataFrame, cal: Calendar) -> DataFrame:
     day, so no non-equi join is planned.
     """
     spark = items.sparkSession
-    days = _days(spark, cal)
-    cut = F.element_at(cal.cut_windows_literal(), F.col("_cut") + 1)
-    joined = items.join(days, "pay_dt").withColumn("_c", cut)
-    win = F.filter(F.col("_c.windows"), lambda w: w["pos"] == F.col("_pos"))
-    return joined.select(
-        "user_id", "pay_dt", "barcode", "order_id", F.col("_c.ds_kind").alias("ds_kind"),
-        F.col("_c.anchor_dt").alias("anchor_dt"), F.element_at(win, 1)["window"].alias("window"),
-        F.element_at(win, 1)["lookback"].alias("lookback"))
-
-
-def lookback_vector_columns(lookbacks: Sequence[int]) -> list[Column]:
-    return [F.col(f"_lb{k}") for k in lookbacks]
+    joined = items.join(_days(spark, cal), "pay_dt").join(_windows(spark, cal), ["_cut", "_pos"])
+    return joined.select("user_id", "pay_dt", "barcode", "order_id", "ds_kind", "anchor_dt", "window", "lookback")
 
 
 def training_vectors(order_items: DataFrame, promotions: DataFrame, cal: Calendar | None = None) -> DataFrame:
     """One row per (user, ds_kind, anchor_dt): the label as a double and the feature array.
 
-    The features are (active, order_cnt, revenue) for each look-back in ascending order, taken
-    straight from the per-cut position arrays, so no per-window rows are materialised.
+    The features are (active, order_cnt, revenue) for each look-back in ascending order; a cut
+    without some look-back gives zeros there. The per-window rows of one user and cut (at most
+    one per window position) are folded into a map in the user partitioning, without a shuffle.
     """
     cal = cal or shop_calendar(order_items)
     measures = item_measures(order_items, promotions)
     daily = _daily_user_totals(measures).select("user_id", "pay_dt", "_prev_dt", "_n_orders", "revenue")
     totals = window_totals(daily, cal, ["user_id"], ["_n_orders", "revenue"], fills=[{}],
                            distinct_orders="_n_orders")
-    cut = F.element_at(cal.cut_windows_literal(), F.col("_cut") + 1)
+    per_cut = totals.groupBy("user_id", "_cut").agg(
+        F.max("_label").alias("_label"),
+        F.map_from_entries(F.collect_list(F.struct("_pos", F.struct("_active", "_n_orders", "revenue")))).alias("_w"))
+    cuts = _windows(per_cut.sparkSession, cal).where(F.col("_pos") == 0).select("_cut", "ds_kind", "anchor_dt")
     order = sorted(range(len(cal.spec.lookbacks)), key=lambda j: cal.spec.lookbacks[j])
     feats = []
     for j in order:
-        p = j + 2  # 1-based array index of look-back position j + 1
-        feats += [F.coalesce(F.element_at("_active", p), F.lit(0)).cast("double"),
-                  F.coalesce(F.element_at("_n_orders", p), F.lit(0)).cast("double"),
-                  F.coalesce(F.element_at("revenue", p), F.lit(0.0)).cast("double")]
-    return totals.select("user_id", cut["ds_kind"].alias("ds_kind"), cut["anchor_dt"].alias("anchor_dt"),
-                         F.coalesce(F.element_at("_active", 1), F.lit(0)).cast("double").alias("label"),
-                         F.array(*feats).alias("features_array"))
+        w = F.element_at("_w", F.lit(j + 1))
+        feats += [F.coalesce(w["_active"], F.lit(0)).cast("double"),
+                  F.coalesce(w["_n_orders"], F.lit(0)).cast("double"),
+                  F.coalesce(w["revenue"], F.lit(0.0)).cast("double")]
+    return per_cut.join(cuts, "_cut").select("user_id", "ds_kind", "anchor_dt",
+                                             F.col("_label").cast("double").alias("label"),
+                                             F.array(*feats).alias("features_array"))
 
 
 def assemble_vectors(order_items: DataFrame, promotions: DataFrame, cal: Calendar | None = None) -> DataFrame:
