@@ -259,7 +259,7 @@ def training_vectors(order_items: DataFrame, promotions: DataFrame, cal: Calenda
     totals = window_totals(daily, cal, ["user_id"], ["_n_orders", "revenue"], fills=[{}],
                            distinct_orders="_n_orders")
     per_cut = totals.groupBy("user_id", "_cut").agg(
-        F.max("_label").alias("_label"),
+        F.max(F.when(F.col("_pos") == 0, F.col("_active"))).alias("_label"),
         F.map_from_entries(F.collect_list(F.struct("_pos", F.struct("_active", "_n_orders", "revenue")))).alias("_w"))
     cuts = _windows(per_cut.sparkSession, cal).where(F.col("_pos") == 0).select("_cut", "ds_kind", "anchor_dt")
     order = sorted(range(len(cal.spec.lookbacks)), key=lambda j: cal.spec.lookbacks[j])
