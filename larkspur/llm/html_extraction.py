@@ -51,7 +51,7 @@ def parse_page(html: str) -> tuple[list[Element], list[tuple[int, int, str]]]:
     Block elements start a new block where they begin and end; a line break inside a block is white space. Missing end tags are
     supplied as browsers do for paragraphs, list items and table cells, and end tags without a start are ignored.
     """
-    elements, pieces, open_ = [Element(-1, "#page")], [], [0]
+    elements, pieces, open_ = [Element(-1, "body")], [], [0]
     at = block = 0
     while at <= len(html):
         token = _TOKEN.search(html, at)
@@ -60,15 +60,15 @@ def parse_page(html: str) -> tuple[list[Element], list[tuple[int, int, str]]]:
         if not token:
             break
         at, tag = token.end(), (token[2] or "").lower()
-        if not tag:
+        if not tag or tag in ("html", "body"):  # the first element stands for both, as they may be missing
             continue
-        if tag not in INLINE:
-            block += 1
+        breaks = tag not in INLINE and tag not in NEVER_TEXT
+        block += breaks
         if token[1]:
             depth = next((d for d in range(len(open_) - 1, 0, -1) if elements[open_[d]].tag == tag), 0)
             del open_[depth or len(open_):]
             continue
-        if tag not in INLINE:
+        if breaks:
             _close_implied(elements, open_, {"p"} | ENDED_BY.get(tag, set()))
         elements.append(Element(open_[-1], tag, *_names(token[3]) if _NAMED.search(token[3]) else ()))
         if tag == "br":

@@ -48,10 +48,9 @@ def fit_router(usable: DataFrame, parts: int = 12, neighbours: int = 10, sample_
     total = usable.count()
     place = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_003)) / 1_000_003.0
     rows = usable.where(place < sample_rows / max(total, 1)).orderBy("vec_id").limit(2 * sample_rows).collect()
-    points = np.unique(np.array([r["vector"] for r in rows], float).reshape(len(rows), -1), axis=0)
-    width = points.shape[1] if len(points) else len(usable.first()["vector"]) if total else 0
-    if len(points) < 4 * parts * neighbours:
-        return PartitionRouter(np.zeros((width + 1, 1)), 1)  # too few to learn from: one part holds all
+    points = np.unique([r["vector"] for r in rows], axis=0) if rows else np.empty((0, 0))
+    if len(points) < 4 * parts * neighbours:  # too few to learn from: one part holds all
+        return PartitionRouter(np.zeros(((len(usable.first()["vector"]) if total else 0) + 1, 1)), 1)
     squares = (points ** 2).sum(axis=1)
     distance = squares[:, None] + squares - 2 * points @ points.T
     np.fill_diagonal(distance, np.inf)

@@ -81,7 +81,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = 600
     share = {k: min(1.0, sample_rows / 2 / n) for k, n in sizes.items()}
     place = F.pmod(F.xxhash64("of"), F.lit(1_000_003)) / 1_000_003.0
     chosen = known.where(place < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0])).limit(2 * sample_rows)
-    sample = documents.join(F.broadcast(chosen), F.col(id_col) == F.col("of")).select(F.col(text_col).alias("text"), "toxic")
+    texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    sample = texts.join(F.broadcast(chosen), F.col("id") == F.col("of")).select("text", "toxic")
 
     model = ToxicityModel(*_dictionaries(sample))
     measured = _measure(sample.select("toxic", "text"), model, "toxic int").collect()

@@ -94,7 +94,7 @@ def test_toxicity_held_out(spark, tables):
 
 def test_toxicity_of_odd_texts(spark):
     # made-up insults, put into otherwise ordinary text
-    marked = [prose(i, 30) + " you blithering nincompoop " + prose(i + 500, 30) for i in range(60)]
+    marked = [f"{prose(i, 20)} nincompoop {prose(i + 500, 20)} blithering {prose(i + 900, 20)}" for i in range(60)]
     rows = documents(spark, marked + [prose(i, 60) for i in range(1000, 1120)], toxic="clash")
     labels = spark.createDataFrame([(i, int(i < 60)) for i in range(180)] + [(None, 1), (3, None)], "doc_id long, toxic int")
     model = fit_toxicity(rows, labels)
