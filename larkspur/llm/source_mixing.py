@@ -7,6 +7,9 @@ document is kept with a probability that follows from how its cell's raked weigh
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from larkspur.workspace import checkpoint_root
@@ -18,16 +21,16 @@ BROADCAST_CELLS = 100_000
 
 
 def topic_of(text: Column) -> Column:
-    """A coarse topic from what a text visibly consists of: code, figures, links, notices, dialogue or plain prose."""
-    length = F.greatest(F.char_length(text), F.lit(1))
-    digits = length - F.char_length(F.translate(text, "0123456789", ""))
-    marks = length - F.char_length(F.translate(text, "{}[]();=<>|#$%&*", ""))
-    return (F.when(text.isNull() | (text == ""), "empty").when(marks > 0.04 * length, "code").when(digits > 0.04 * length, "figures")
-            .when(text.contains("://") | text.contains("@"), "links").when(F.lower(text).contains("license"), "notices").otherwise("prose"))
+    """A coarse topic from signs that a text holds: code, tables, links or addresses, license notices; else plain prose."""
+    def holds(*signs: str) -> Column:
+        return reduce(or_, (F.contains(text, F.lit(sign)) for sign in signs))
+
+    return (F.when(F.coalesce(text, F.lit("")) == "", "empty").when(holds("{", "</", "=="), "code").when(holds(" | ", "\t"), "tables")
+            .when(holds("://", "@"), "links").when(holds("icense", "opyright"), "notices").otherwise("prose"))
 
 
 def count_cells(documents: DataFrame) -> DataFrame:
-    """Tokens (words between white space) in every cell of source, language and topic; null values form cells of their own."""
+    """Tokens (white space characters and one for each text) in every cell of source, language and topic; null values form cells of their own."""
     return documents.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0")
 
 
@@ -79,7 +82,8 @@ def mixing_probabilities(documents: DataFrame, share: float = 0.5, targets: dict
     these names are replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    words = F.char_length(text) - F.char_length(F.translate(text, " \n\t\r", "")) + 1
+    gaps = [F.octet_length(text) - F.octet_length(F.replace(text, F.lit(gap), F.lit(""))) for gap in (" ", "\n", "\t")]
+    words = sum(gaps[1:], gaps[0]) + 1
     rows = documents.withColumns({"topic": topic_of(F.col(text_col)), "n_tokens": F.when(F.trim(text) == "", 0).otherwise(words).cast("long")})
     cells = rake(count_cells(rows), targets, temperatures).select(
         *[F.col(m).alias(f"__{m}") for m in MARGINS], (F.col("weight") / F.col("present")).alias("__ratio"))
