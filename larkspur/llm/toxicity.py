@@ -100,7 +100,7 @@ def _dictionaries(sample: DataFrame) -> tuple[bytes, bytes]:
     counts = pairs.groupBy("word").agg(F.count_if(F.col("toxic") == 0).alias("ordinary"), F.count_if(F.col("toxic") == 1).alias("toxic"))
     total = pairs.groupBy("toxic").count().collect()
     total = {0: 1, 1: 1} | {r["toxic"]: r["count"] for r in total}
-    common = {r["word"] for r in counts.orderBy(F.desc("ordinary"), "word").limit(DICTIONARY_TERMS).collect()}
+    common = {r["word"] for r in counts.where("ordinary > 0").orderBy(F.desc("ordinary"), "word").limit(DICTIONARY_TERMS).collect()}
     marked = {r["word"] for r in counts.orderBy(F.desc("toxic"), "word").limit(DICTIONARY_TERMS).collect()
               if r["toxic"] / total[1] > LEAST_LIFT * (r["ordinary"] + 1) / total[0]}
     return tuple(f" {' '.join(sorted(terms))} ".encode() for terms in (common, common | marked))
