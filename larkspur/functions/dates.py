@@ -7,6 +7,9 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DAY_MILLIS = 86_400_000
+# A day inside the first and last instant that a date can name, so that offsets stay in range.
+DATED_MILLIS = (-62_135_510_400_000, 253_402_214_400_000)
 DAY_START = "T00:00:00+0000"
 
 
@@ -16,13 +19,17 @@ def day_stamp(d: Column) -> Column:
 
 
 def epoch_millis_of_day(d: Column) -> Column:
-    """The date at 00:00 UTC in epoch milliseconds (session time zone UTC)."""
-    return F.unix_millis(F.to_timestamp(d))
+    """The date at 00:00 UTC in epoch milliseconds, whatever the session's time zone."""
+    return F.unix_date(d).cast("long") * DAY_MILLIS
 
 
-def date_at_offset(millis: Column, offset: str = "+08:00") -> Column:
-    """Calendar date of an epoch-millisecond instant at a fixed UTC offset."""
-    return F.to_date(F.from_utc_timestamp(F.timestamp_millis(millis), offset))
+def date_at_offset(millis: Column, hours: int = 8) -> Column:
+    """Calendar date of an epoch-millisecond instant at a fixed UTC offset, whatever the session's time zone.
+
+    Null for instants outside the years 1 to 9999.
+    """
+    local = F.when(millis.between(*DATED_MILLIS), millis + hours * 3_600_000)
+    return F.date_from_unix_date(((local - F.pmod(local, F.lit(DAY_MILLIS))) / DAY_MILLIS).cast("int"))
 
 
 def move_range(start: Column, end: Column, new_start: Column) -> tuple[Column, Column]:

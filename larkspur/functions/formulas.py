@@ -112,7 +112,7 @@ def lcm(a, b) -> Column:
     g = gcd(a, b)
     # g divides a, so the quotient is exact; it is formed from a / g to stay within 64 bits.
     return F.when(g == 0, F.lit(0).cast("long")).otherwise(
-        (_c(a).cast("long") / g).cast("long") * _c(b).cast("long"))
+        F.call_function("div", _c(a).cast("long"), g) * _c(b).cast("long"))
 
 
 def fact(n) -> Column:

@@ -49,8 +49,10 @@ def blank_text_to_null(df: DataFrame, columns: Iterable[str]) -> DataFrame:
                        for f in df.schema.fields])
 
 
-def require_columns(df: DataFrame, required: Iterable[str], name: str = "rejected") -> tuple[DataFrame, Observation]:
-    """Keep rows whose required columns are all present; count the others.
+def require_columns(df: DataFrame, required: Iterable[str], name: str = "rejected",
+                    blank_is_missing: bool = True) -> tuple[DataFrame, Observation]:
+    """Keep rows whose required columns are all present; count the others. Blank text and null tokens count as
+    missing unless ``blank_is_missing`` is false.
 
     Returns the kept rows and an ``Observation`` whose ``get["rejected"]`` holds the number of
     rejected rows once an action on the kept rows has run. The count is gathered while the data
@@ -59,7 +61,7 @@ def require_columns(df: DataFrame, required: Iterable[str], name: str = "rejecte
     types = dict(df.dtypes)
     cond = F.lit(True)
     for c in required:
-        cond = cond & (is_present(c) if types.get(c) == "string" else F.col(c).isNotNull())
+        cond = cond & (is_present(c) if blank_is_missing and types.get(c) == "string" else F.col(c).isNotNull())
     obs = Observation(name)
     marked = df.withColumn("_ok", cond)
     marked = marked.observe(obs, F.count(F.when(~F.col("_ok"), 1)).alias("rejected"),

@@ -23,7 +23,7 @@ def tokenize(text: Column) -> Column:
     empty text is one empty word. Other white space stays inside words.
     """
     parts = F.split(text, " ", -1)
-    n_keep = F.size(parts) - F.coalesce(F.length(F.regexp_extract(text, "( *)$", 1)), F.lit(0))
+    n_keep = F.size(parts) - F.coalesce(F.length(F.regexp_extract(text, r"( *)\z", 1)), F.lit(0))
     only_spaces = (F.length(text) > 0) & (F.length(F.regexp_replace(text, " ", "")) == 0)
     return F.when(text.isNull(), F.lit(None)).when(only_spaces, F.array().cast("array<string>")) \
         .otherwise(F.slice(parts, 1, F.greatest(n_keep, F.lit(1))))
@@ -53,7 +53,7 @@ def parse_reading_lines(logs: DataFrame, line: str = "line") -> DataFrame:
     reading = last_value(pairs, "readingTime").try_cast("long")
     duration = last_value(pairs, "logTime").try_cast("long")
     user = last_value(pairs, "userId")
-    ok = (F.size(fields) >= 3) & reading.isNotNull() & duration.isNotNull() & user.isNotNull()
+    ok = (F.size(fields) >= 3) & dates.date_at_offset(reading).isNotNull() & duration.isNotNull() & user.isNotNull()
     return logs.select("*", dates.date_at_offset(reading).alias("dt"), user.alias("user_id"),
                        duration.alias("duration"), F.coalesce(ok, F.lit(False)).alias("_ok"))
 
@@ -113,17 +113,25 @@ FIELD_DIGITS = {"level": "0", "date": "1", "time": "2", "session": "3", "prefix"
                 "tx_level": "6", "service": "7", "procedure": "8", "message": "9"}
 
 
+def name_of_code(code: Column, names: list[str]) -> Column:
+    """The name that a code from 1 on stands for; null for any other text."""
+    number = code.try_cast("int")
+    return F.when(number.between(1, len(names)), F.get(F.array(*[F.lit(x) for x in names]), number - 1))
+
+
 def trace_line(entry: Column) -> Column:
-    """One entry as text: date, time, level, prefix, service, procedure and message."""
+    """One entry as text: date, time, level, prefix, service, procedure and message.
+
+    The last of repeated fields counts, and a level outside 1 to 6 is the default one.
+    """
     fields = F.split(entry, "#,#", -1)
 
     def get(name: str) -> Column:
         d = FIELD_DIGITS[name]
-        hit = F.try_element_at(F.filter(fields, lambda f: F.substring(f, 1, 1) == d), F.lit(1))
+        hit = F.try_element_at(F.filter(fields, lambda f: F.substring(f, 1, 1) == d), F.lit(-1))
         return F.when(hit.isNotNull(), F.substring(hit, 2, 1 << 30))
 
-    level_no = get("level").try_cast("int")
-    level = F.coalesce(F.try_element_at(F.array(*[F.lit(x) for x in TRACE_LEVELS]), level_no), F.lit(DEFAULT_LEVEL))
+    level = F.coalesce(name_of_code(get("level"), TRACE_LEVELS), F.lit(DEFAULT_LEVEL))
     date = F.coalesce(get("date"), F.lit(" " * 10))
     time = F.coalesce(get("time"), F.lit(" " * 12))
     return F.concat_ws(" ", date, time, level, get("prefix"), get("service"), get("procedure"), get("message"))
@@ -134,8 +142,7 @@ def decode_trace_logs(records: DataFrame, value: str = "value") -> DataFrame:
     inflated = inflate_payloads(records, value)
     entries = F.filter(F.split(F.col("body"), "#;#", -1), lambda e: F.length(e) > 0)
     lines = F.transform(entries, trace_line)
-    type_no = F.col("log_type").try_cast("int")
-    label = F.try_element_at(F.array(*[F.lit(x) for x in LOG_TYPE_LABELS]), type_no)
+    label = name_of_code(F.col("log_type"), LOG_TYPE_LABELS)
     text = F.concat(F.lit("thread_no="), F.col("thread_no"), F.lit(" log_type="), label, F.lit("\n"),
                     F.array_join(lines, "\n"))
     ok = F.col("body").isNotNull() & label.isNotNull() & F.col("thread_no").isNotNull()

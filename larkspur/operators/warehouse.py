@@ -71,6 +71,7 @@ def merge_dimension(target: DataFrame, source: DataFrame, key: str, attrs: Seque
     In ``column`` mode an attribute is ``coalesce(source, target)``; in ``row`` mode a present
     source row replaces every attribute, nulls included. Existing ids stay; new keys are numbered
     densely from the target's greatest id, in ``new_order`` (source columns).
+    A source row whose ``latest`` stamps are older than the target's is ignored, so an old feed can be merged again.
     Output: ``dw_id, dw_src_id``, the stamps, then the attributes.
     """
     src_cols = list(dict.fromkeys([*attrs, *[v[0] for v in stamps.values()], *new_order]))
@@ -79,6 +80,9 @@ def merge_dimension(target: DataFrame, source: DataFrame, key: str, attrs: Seque
                       *[F.col(c).alias(f"_s_{c}") for c in src_cols])
     j = t.join(s, "dw_src_id", "full")
     present = F.coalesce(F.col("_in_src"), F.lit(False))
+    for name, (src_col, rule) in stamps.items():
+        if rule == "latest":  # a source row older than what the target has already seen changes nothing
+            present = present & F.coalesce(F.col(f"_s_{src_col}") >= F.col(f"_t_{name}"), F.lit(True))
     out = [F.col("dw_id"), F.col("dw_src_id")]
     for name, (src_col, rule) in stamps.items():
         sc, tc = F.col(f"_s_{src_col}"), F.col(f"_t_{name}")
@@ -88,7 +92,7 @@ def merge_dimension(target: DataFrame, source: DataFrame, key: str, attrs: Seque
             out.append(F.when(present, sc).otherwise(tc).alias(name))
     for a in attrs:
         sa, ta = F.col(f"_s_{a}"), F.col(f"_t_{a}")
-        out.append((F.coalesce(sa, ta) if mode == "column" else F.when(present, sa).otherwise(ta)).alias(a))
+        out.append((F.when(present, F.coalesce(sa, ta)).otherwise(ta) if mode == "column" else F.when(present, sa).otherwise(ta)).alias(a))
     order_cols = [F.col(f"_s_{c}").alias(f"_o{i}") for i, c in enumerate(new_order)]
     merged = j.select(*out, *order_cols)
     existing = merged.where(F.col("dw_id").isNotNull())

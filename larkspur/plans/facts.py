@@ -42,9 +42,7 @@ def land_order_facts(order_items: DataFrame):
 
 
 def land_inventory_facts(stock: DataFrame):
-    kept, obs = require_columns(stock, ["snapshot_dt", "warehouse_id", "barcode"])
-    kept = kept.where(F.col("snapshot_dt").isNotNull() & F.col("warehouse_id").isNotNull()
-                      & F.col("barcode").isNotNull())
+    kept, obs = require_columns(stock, ["snapshot_dt", "warehouse_id", "barcode"], blank_is_missing=False)
     return stamp_fact(kept, "snapshot_dt", composite_key("warehouse_id", "barcode")), obs
 
 

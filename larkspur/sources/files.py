@@ -61,7 +61,7 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
 
 def read_numbered_lines(spark: SparkSession, path: str, path_glob: str | None = None) -> DataFrame:
     """Lines of text files as ``(file_path, file_name, line_no, line)``, line_no 1-based per file."""
-    reader = spark.read.format("text")
+    reader = spark.read.format("text").option("lineSep", "\n")
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
     raw = reader.load(path).select(

@@ -29,7 +29,11 @@ def folder_stream(spark: SparkSession, folder: str, schema: T.StructType, glob:
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = 1) -> DataFrame:
-    """A landed topic table ``<tables_dir>/<name>.parquet`` read as a stream."""
+    """A landed topic table ``<tables_dir>/<name>.parquet`` read as a stream.
+
+    Files come in the order of their modification times, which need not be that of their rows. Jobs that depend on the order
+    pass ``max_files=None``: all files that have landed then form one micro-batch, ordered by its own column.
+    """
     path = os.path.join(tables_dir, f"{name}.parquet")
     schema = spark.read.parquet(path).schema
     if os.path.isdir(path):

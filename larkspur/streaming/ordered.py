@@ -75,7 +75,7 @@ def stream_keyed_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = job_folders(spark, "keyed-runs")
     state = VersionedTable(spark, f["state"], RUN_SCHEMA)
     closed = VersionedTable(spark, f["output"], RUN_SCHEMA)
-    run_keyed_runs(table_stream(spark, tables_dir, "sequenced_feeds"), state, closed, f["checkpoint"])
+    run_keyed_runs(table_stream(spark, tables_dir, "sequenced_feeds", None), state, closed, f["checkpoint"])
     return flushed_runs(state, closed).select("k", "first_seq", "v", "last_seq", "n_rows", "amount")
 
 
@@ -176,7 +176,7 @@ def stream_aligned_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = job_folders(spark, "aligned-merge")
     state = VersionedTable(spark, f["state"], PENDING_SCHEMA)
     released = VersionedTable(spark, f["output"], RELEASE_SCHEMA)
-    run_aligned_merge(table_stream(spark, tables_dir, "sequenced_feeds"), state, released, f["checkpoint"], 8)
+    run_aligned_merge(table_stream(spark, tables_dir, "sequenced_feeds", None), state, released, f["checkpoint"], 8)
     return released.read_all()
 
 
@@ -191,6 +191,8 @@ METRIC_SCHEMA = T.StructType([
     T.StructField("totalNum", T.LongType()), T.StructField("successNum", T.LongType()),
 ])
 TOTAL_ID = "__total__"
+# Stands for a missing id while counting, so that such rows find their counters in joins.
+NO_ID = "__none__"
 
 
 def app_metrics(events: DataFrame, carried: DataFrame, total_ts: int = 400) -> tuple[DataFrame, DataFrame]:
@@ -200,10 +202,10 @@ def app_metrics(events: DataFrame, carried: DataFrame, total_ts: int = 400) -> t
     for a day's total. Counts are read after the whole message, so repeated interface entries of
     one message show equal values. Every call counts as a success, so successNum equals totalNum.
     """
-    msgs = events.select("offset", F.to_date("ts").alias("dt"), F.col("app_id").alias("app"),
+    msgs = events.select("offset", F.to_date("ts").alias("dt"), F.coalesce("app_id", F.lit(NO_ID)).alias("app"),
                          F.coalesce(F.size("interfaces"), F.lit(0)).cast("long").alias("n_if"), "interfaces")
     entries = msgs.select("offset", "dt", F.posexplode("interfaces").alias("_p", "_e")).select(
-        "offset", "dt", (F.col("_p") + 1).cast("int").alias("pos"), F.col("_e.interfaceID").cast("string").alias("id"))
+        "offset", "dt", (F.col("_p") + 1).cast("int").alias("pos"), F.coalesce(F.col("_e.interfaceID").cast("string"), F.lit(NO_ID)).alias("id"))
 
     def carried_for(kind: str, ids: bool) -> DataFrame:
         c = carried.where(F.col("type") == kind)
@@ -229,7 +231,7 @@ def app_metrics(events: DataFrame, carried: DataFrame, total_ts: int = 400) -> t
         "offset", "pos", "dt", F.lit("interface").alias("type"), "id", "allKindNum", "totalNum", "successNum")
     app_rows = app_rows.toDF("offset", "pos", "dt", "type", "id", "allKindNum", "totalNum", "successNum")
     rows = app_rows.unionByName(if_rows).select(
-        "offset", F.col("pos").cast("int"), "dt", "type", "id", "allKindNum", F.lit(total_ts).cast("long").alias("totalTs"),
+        "offset", F.col("pos").cast("int"), "dt", "type", F.nullif("id", F.lit(NO_ID)).alias("id"), "allKindNum", F.lit(total_ts).cast("long").alias("totalTs"),
         "totalNum", "successNum")
     batch_counts = (msgs.groupBy("dt").agg(F.count(F.lit(1)).alias("n")).select("dt", F.lit("app").alias("type"),
                                                                                  F.lit(TOTAL_ID).alias("id"), "n")
@@ -258,7 +260,7 @@ def run_app_metrics(messages: DataFrame, counters: VersionedTable, topic: Topic,
 def stream_app_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = job_folders(spark, "app-metrics")
     topic = Topic("app-metrics", path=f["topic"])
-    run_app_metrics(table_stream(spark, tables_dir, "monitor_messages"),
+    run_app_metrics(table_stream(spark, tables_dir, "monitor_messages", None),
                     VersionedTable(spark, f["state"], COUNTER_SCHEMA), topic, f["checkpoint"])
     parsed = read_topic(spark, topic).select(F.from_json("value", METRIC_SCHEMA).alias("m"))
     return parsed.select("m.*")

@@ -28,12 +28,20 @@ log = logging.getLogger(__name__)
 JSON_TS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def _report_rejects(query, name: str) -> int:
-    total = 0
-    for p in query.recentProgress:
-        metrics = (p.observedMetrics or {}).get(name)
-        if metrics is not None:
-            total += metrics["rejected"]
+def await_and_count_rejects(query, name: str, pause: float = 0.5) -> int:
+    """Wait for a stream to end and add up the records that its micro-batches rejected.
+
+    A query only remembers its latest micro-batches, so they are noted while it runs.
+    """
+    rejected: dict[int, int] = {}
+    ended = False
+    while not ended:
+        ended = query.awaitTermination(pause)
+        for p in query.recentProgress:
+            metrics = (p.observedMetrics or {}).get(name)
+            if metrics is not None:
+                rejected[p.batchId] = metrics["rejected"]
+    total = sum(rejected.values())
     if total:
         log.warning("%s: %d records skipped", name, total)
     return total
@@ -50,8 +58,7 @@ def stream_decode_traces_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     topic = Topic("trace-text", path=f["topic"])
     out = decode_traces_stream(table_stream(spark, tables_dir, "trace_records"))
     q = publish_stream(as_records(out, "offset", "text"), topic, f["checkpoint"])
-    q.awaitTermination()
-    _report_rejects(q, "trace_rejects")
+    await_and_count_rejects(q, "trace_rejects")
     return read_topic(spark, topic).select(F.col("key").cast("long").alias("offset"), F.col("value").alias("text"))
 
 
@@ -76,8 +83,7 @@ def stream_unwrap_monitor_events_job(spark: SparkSession, tables_dir: str) -> Da
     events = unwrap_monitor_stream(table_stream(spark, tables_dir, "monitor_messages"))
     value = F.to_json(F.struct(*EVENT_COLUMNS), JSON_TS)
     q = publish_stream(as_records(events, "offset", value), topic, f["checkpoint"])
-    q.awaitTermination()
-    _report_rejects(q, "monitor_rejects")
+    await_and_count_rejects(q, "monitor_rejects")
     parsed = read_topic(spark, topic).select(F.from_json("value", EVENT_JSON_SCHEMA, JSON_TS).alias("e"))
     return parsed.select("e.*")
 
@@ -91,7 +97,7 @@ def stream_lines_to_files(lines: DataFrame, folder: str, checkpoint: str):
 def sink_stream_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = job_folders(spark, "line-files")
     stream_lines_to_files(table_stream(spark, tables_dir, "reading_logs"), f["output"], f["checkpoint"])
-    return spark.read.text(f["output"]).select(F.col("value").alias("line"))
+    return spark.read.text(f["output"], lineSep="\n").select(F.col("value").alias("line"))
 
 
 # Shipping time-named log files to a topic.
@@ -116,7 +122,7 @@ def ship_logs(spark: SparkSession, folder: str, template: str, start: dt.datetim
     from larkspur.functions.dates import template_topic
     names = hourly_names(template, start, end, period)
     glob = "{" + ",".join(names) + "}" if names else "__no_file__"
-    lines = spark.readStream.format("text").option("pathGlobFilter", glob).option("maxFilesPerTrigger", max_files) \
+    lines = spark.readStream.format("text").option("lineSep", "\n").option("pathGlobFilter", glob).option("maxFilesPerTrigger", max_files) \
         .load(folder).select(F.col("value").alias("line"), F.input_file_name().alias("file_path"),
                              F.input_file_block_start().alias("_start"))
     name = template_topic(template)
@@ -193,7 +199,7 @@ def stream_replicate_members_job(spark: SparkSession, tables_dir: str) -> DataFr
     maps = VersionedTable(spark, f["state"] + "/maps", MAP_SCHEMA)
     replica = VersionedTable(spark, f["state"] + "/replica", REPLICA_SCHEMA)
     snapshot = read_table(spark, tables_dir, "member_snapshot")
-    run_replica(table_stream(spark, tables_dir, "change_events"), snapshot, maps, replica, f["checkpoint"])
+    run_replica(table_stream(spark, tables_dir, "change_events", None), snapshot, maps, replica, f["checkpoint"])
     if not replica.versions():
         return snapshot.select(*MEMBER_COLUMNS)
     return replica_table(replica.read_latest())

@@ -13,9 +13,10 @@ from larkspur.functions import dates, formulas
 from larkspur.operators.aggregates import collect_distinct, last_wins
 from larkspur.streaming.ordered import RUN_SCHEMA, advance_runs, app_metrics, COUNTER_SCHEMA
 
-RUN_ROWS = [("a", "x", 22), ("a", "x", 55), ("b", "y", 33), ("a", "x", 33), ("b", "y", 44), ("a", "y", 66),
-            ("b", "z", 99), ("a", "y", 77), ("b", "z", 55), ("a", "z", 11)]
-RUN_SUMS = {("a", "x", 110), ("b", "y", 77), ("a", "y", 143), ("b", "z", 154), ("a", "z", 11)}
+# Two tills whose drawers are counted in turn; "late" has one run only.
+RUN_ROWS = [("north", "x", 5), ("south", "x", 8), ("north", "x", 1), ("north", "y", 40), ("late", "z", 2), ("south", "z", 16),
+            ("north", "y", 3), ("south", "z", 4), ("late", "z", 7), ("north", "z", 6), ("south", "z", 1)]
+RUN_SUMS = {("north", "x", 6), ("north", "y", 43), ("north", "z", 6), ("south", "x", 8), ("south", "z", 21), ("late", "z", 9)}
 
 
 def _feed(spark, rows=RUN_ROWS):
@@ -51,14 +52,14 @@ def test_streamed_runs_equal_batch_runs(spark, cut):
 
 def test_aligned_merge_two_sources(spark):
     runs = spark.createDataFrame([(k, v, a, i) for i, (k, v, a) in enumerate(
-        [("a", "x", 110), ("b", "y", 77), ("a", "y", 143), ("b", "z", 154), ("a", "z", 11)])],
+        [("a", "p", 4), ("b", "p", 9), ("b", "q", 30), ("a", "r", 2), ("b", "r", 5), ("b", "s", 1), ("a", "s", 8)])],
         "k string, v string, amount long, first_seq long")
     got = {r["v"]: {s["k"]: s["amount"] for s in r["sources"]}
            for r in joins.aligned_merge(runs, "k", "v", "amount", 2, "first_seq").collect()}
-    assert got == {"x": {"a": 110}, "y": {"a": 143, "b": 77}, "z": {"a": 11, "b": 154}}
-    withheld = runs.where(~((F.col("k") == "a") & (F.col("v") == "z")))
+    assert got == {"p": {"a": 4, "b": 9}, "q": {"b": 30}, "r": {"a": 2, "b": 5}, "s": {"a": 8, "b": 1}}
+    withheld = runs.where(~((F.col("k") == "a") & (F.col("v") == "s")))
     got = {r["v"] for r in joins.aligned_merge(withheld, "k", "v", "amount", 2, "first_seq").collect()}
-    assert got == {"x", "y"}
+    assert got == {"p", "q", "r"}
     assert joins.aligned_merge(runs.where("k = 'a'"), "k", "v", "amount", 2, "first_seq").count() == 0
 
 
@@ -70,21 +71,22 @@ def _events(spark, lists, start=0):
 
 
 def test_app_metrics_read_after_whole_message(spark):
-    rows, _ = app_metrics(_events(spark, [[1111], [2222], [1111, 1111]]), spark.createDataFrame([], COUNTER_SCHEMA))
+    rows, _ = app_metrics(_events(spark, [[7], [], [8, 7, 8], [None]]), spark.createDataFrame([], COUNTER_SCHEMA))
     got = sorted((r["offset"], r["pos"], r["type"], r["id"], r["allKindNum"], r["totalNum"], r["successNum"], r["totalTs"])
                  for r in rows.collect())
-    assert got == [(0, 0, "app", "app-1", 1, 1, 1, 400), (0, 1, "interface", "1111", 1, 1, 1, 400),
-                   (1, 0, "app", "app-1", 2, 2, 2, 400), (1, 1, "interface", "2222", 2, 1, 1, 400),
-                   (2, 0, "app", "app-1", 3, 3, 3, 400), (2, 1, "interface", "1111", 4, 3, 3, 400),
-                   (2, 2, "interface", "1111", 4, 3, 3, 400)]
+    assert got == [(0, 0, "app", "app-1", 1, 1, 1, 400), (0, 1, "interface", "7", 1, 1, 1, 400),
+                   (1, 0, "app", "app-1", 2, 2, 2, 400), (2, 0, "app", "app-1", 3, 3, 3, 400),
+                   (2, 1, "interface", "8", 4, 2, 2, 400), (2, 2, "interface", "7", 4, 2, 2, 400),
+                   (2, 3, "interface", "8", 4, 2, 2, 400), (3, 0, "app", "app-1", 4, 4, 4, 400),
+                   (3, 1, "interface", None, 5, 1, 1, 400)]
 
 
 def test_app_metrics_carry_counters_between_batches(spark):
-    _, counters = app_metrics(_events(spark, [[1111], [2222]]), spark.createDataFrame([], COUNTER_SCHEMA))
+    _, counters = app_metrics(_events(spark, [[7, 9], [None]]), spark.createDataFrame([], COUNTER_SCHEMA))
     counters = spark.createDataFrame(counters.collect(), COUNTER_SCHEMA)
-    rows, _ = app_metrics(_events(spark, [[1111, 1111]], start=2), counters)
+    rows, _ = app_metrics(_events(spark, [[None, 7]], start=2), counters)
     got = sorted((r["pos"], r["allKindNum"], r["totalNum"]) for r in rows.collect())
-    assert got == [(0, 3, 3), (1, 4, 3), (2, 4, 3)]
+    assert got == [(0, 3, 3), (1, 5, 2), (2, 5, 2)]
 
 
 def test_formula_columns_order_shadowing_and_errors(spark):
@@ -115,10 +117,10 @@ def test_formula_arithmetic_edges(spark):
 
 
 def test_rows_to_cells_and_collect(spark):
-    df = spark.createDataFrame([("k1", "2016-01-01", "c1", "n1"), ("k2", "2016-01-02", None, "n2")],
-                               "key string, date string, code string, name string")
-    cells = reshape.rows_to_cells(df, "key", {"cf1": ["date", "code"], "cf2": ["name"]})
-    assert cells.count() == 5
+    df = spark.createDataFrame([("lamp", "red", "12", "hall"), ("desk", None, "80", None)],
+                               "item string, colour string, weight string, room string")
+    cells = reshape.rows_to_cells(df, "item", {"look": ["colour"], "place": ["room", "weight"]})
+    assert cells.count() == 4
     kv = spark.createDataFrame([("a", "1", None), ("a", "2", "1"), ("b", "3", "4"), ("b", "5", None)],
                                "k string, x string, y string")
     got = {r["k"]: r["values"] for r in collect_distinct(kv, "k", ["x", "y"]).collect()}
