@@ -17,7 +17,12 @@ from pyspark.sql import DataFrame, functions as F
 
 WINDOW_BYTES = 56
 DICTIONARY_TERMS = 1500
-LEAST_LIFT = 4.0
+LEAST_LIFT = 10.0
+LEAST_CONTEXTS = 8
+#: Savings of so many bytes in a window are chance.
+CHANCE_BYTES = 2
+#: Besides whole words, their beginnings of so many letters can mark toxic texts.
+STEM_LETTERS = (5, 6, 7)
 
 
 def text_windows(text: str | None) -> Iterator[bytes]:
@@ -49,7 +54,7 @@ class ToxicityModel:
             self._compressors = tuple(map(_compressor, (self.ordinary, self.toxic)))
         ordinary, toxic = (c.compress for c in self._compressors)
         saved = [len(ordinary(w)) - len(toxic(w)) for w in text_windows(text)]
-        return sum(s - 1 for s in saved if s > 1) / (3 + len(saved)) ** 0.5
+        return sum(s - CHANCE_BYTES for s in saved if s > CHANCE_BYTES) / (3 + len(saved)) ** 0.5
 
     def probability(self, evidence):
         return 1 / (1 + np.exp(-(self.intercept + self.slope * np.log1p(evidence))))
@@ -57,7 +62,7 @@ class ToxicityModel:
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY, min_match=4, window_log=14, hash_log=12, chain_log=12, search_log=2,
+        strategy=zstandard.STRATEGY_GREEDY, min_match=4, window_log=15, hash_log=14, chain_log=15, search_log=3,
         target_length=16, write_content_size=0, write_dict_id=0, write_checksum=0, format=zstandard.FORMAT_ZSTD1_MAGICLESS)
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
@@ -82,7 +87,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = 600
     place = F.pmod(F.xxhash64("of"), F.lit(1_000_003)) / 1_000_003.0
     chosen = known.where(place < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0])).limit(2 * sample_rows)
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sample = texts.join(F.broadcast(chosen), F.col("id") == F.col("of")).select("text", "toxic")
+    sample = texts.join(F.broadcast(chosen), F.col("id") == F.col("of")).select("id", "text", "toxic")
 
     model = ToxicityModel(*_dictionaries(sample))
     measured = _measure(sample.select("toxic", "text"), model, "toxic int").collect()
@@ -92,18 +97,25 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = 600
 
 
 def _dictionaries(sample: DataFrame) -> tuple[bytes, bytes]:
-    """The dictionaries' contents. A word counts once for each word that it follows, so copies of a text add nothing."""
+    """The dictionaries' contents: the most widespread ordinary words, and with them the words that mark toxic texts.
+
+    To mark toxic texts a word must be in far more of them than of ordinary ones. There each text adds only the word before it
+    (the first by alphabet) and equal ones count once, so copies of one toxic text mark nothing.
+    """
     words = F.filter(F.split(F.lower("text"), r"[^\p{L}]+"), lambda w: w != "")
-    pairs = (sample.withColumn("words", words).select("toxic", F.explode(F.arrays_zip(
-        F.col("words").alias("word"), F.concat(F.array(F.lit("")), "words").alias("after"))).alias("p"))
-        .where("p.word is not null").select("toxic", "p.word", "p.after").distinct())
-    counts = pairs.groupBy("word").agg(F.count_if(F.col("toxic") == 0).alias("ordinary"), F.count_if(F.col("toxic") == 1).alias("toxic"))
-    total = pairs.groupBy("toxic").count().collect()
-    total = {0: 1, 1: 1} | {r["toxic"]: r["count"] for r in total}
+    pairs = sample.withColumn("words", words).select("id", "toxic", F.explode(F.arrays_zip(
+        F.col("words").alias("word"), F.concat(F.array(F.lit("")), "words").alias("after"))).alias("p")).where("p.word is not null")
+    held = pairs.groupBy("id", "toxic", "p.word").agg(F.min("p.after").alias("after"))
+    parts = F.array_distinct(F.array("word", *[F.left("word", F.lit(n)) for n in STEM_LETTERS]))
+    counts = held.withColumn("word", F.explode(parts)).groupBy("word").agg(F.count_distinct(F.when(F.col("toxic") == 0, F.col("id"))).alias("ordinary"),
+                                      F.count_distinct(F.when(F.col("toxic") == 1, F.col("after"))).alias("marked"))
+    texts = {0: 1, 1: 1} | {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     common = {r["word"] for r in counts.where("ordinary > 0").orderBy(F.desc("ordinary"), "word").limit(DICTIONARY_TERMS).collect()}
-    marked = {r["word"] for r in counts.orderBy(F.desc("toxic"), "word").limit(DICTIONARY_TERMS).collect()
-              if r["toxic"] / total[1] > LEAST_LIFT * (r["ordinary"] + 1) / total[0]}
-    return tuple(f" {' '.join(sorted(terms))} ".encode() for terms in (common, common | marked))
+    telling = (F.col("marked") >= LEAST_CONTEXTS) & (F.col("marked") / texts[1] > LEAST_LIFT * (F.col("ordinary") + 1) / texts[0])
+    marked = {r["word"] for r in counts.where(telling).orderBy(F.desc("marked"), "word").limit(DICTIONARY_TERMS).collect()}
+    # the shared part ends both, at the same distance from the text, so that ordinary wording costs the same with either
+    ordinary = f" {' '.join(sorted(common - marked))} ".encode()
+    return ordinary, f" {' '.join(sorted(marked))}".encode() + ordinary
 
 
 def _logistic(x: np.ndarray, truth: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
