@@ -121,6 +121,17 @@ def fact(n) -> Column:
     return F.when(n.isNull(), F.lit(None).cast("long")).when(n <= 0, F.lit(1).cast("long")).otherwise(F.factorial(n))
 
 
+def seeded_rand(seed: int, *keys) -> Column:
+    """A uniform number in [0, 1) that depends on the seed and the row's keys only, however the rows are dealt out or read again."""
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("long"), *map(_c, keys)), 11)
+    return bits / F.lit(float(1 << 53))
+
+
+def rand_int(bound) -> Column:
+    """A random whole number from 0 to ``bound`` - 1."""
+    return F.floor(F.rand() * _c(bound)).cast("int")
+
+
 def constant_sum() -> Column:
     """e + pi + phi."""
     return F.lit(math.e + math.pi + PHI)

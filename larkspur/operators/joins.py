@@ -36,6 +36,15 @@ def lookup_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str,
     return joined if keep_key else joined.drop(right_on)
 
 
+def optional_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str, spread_by: str) -> DataFrame:
+    """Left join on a text id that many rows lack; ``right`` has one row per id.
+
+    Rows without the id match nothing. They are dealt out by ``spread_by``, as equal null keys would all meet in one task.
+    """
+    key = F.coalesce(left_on, F.concat(F.lit("\0"), F.col(spread_by)))
+    return left.withColumn("_key", key).join(right, (F.col("_key") == right[right_on]) & left[left_on].isNotNull(), "left").drop("_key")
+
+
 @dataclass
 class Branch:
     """A child table joined to its parent on ``parent_key = child_key``."""

@@ -46,6 +46,12 @@ def formula_math_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.rand().alias("r"))
 
 
+def random_functions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feeds = read_table(spark, tables_dir, "sequenced_feeds")
+    return feeds.select("seq", fx.seeded_rand(42, "seq").alias("r"), fx.seeded_rand(42, "seq").alias("r_again"),
+                        fx.seeded_rand(43, "seq").alias("r_other"), fx.rand_int(F.lit(100)).alias("n"))
+
+
 def formula_integer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     feeds = read_table(spark, tables_dir, "sequenced_feeds")
     a = F.col("amount").cast("long")

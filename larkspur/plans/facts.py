@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larkspur.operators.cleaning import blank_text_to_null, require_columns
-from larkspur.operators.joins import Branch, lookup_join, snowflake_join
-from larkspur.operators.warehouse import composite_key, replace_table, stamp_fact
+from larkspur.operators.joins import Branch, lookup_join, optional_join, snowflake_join
+from larkspur.operators.warehouse import composite_key, stamp_fact
 from larkspur.plans import dimensions
 from larkspur.plans.orders import OPTIONAL_IDS, REQUIRED, latest_events
 from larkspur.workspace import read_table, work_dir
@@ -105,7 +105,7 @@ def model_order_facts(facts: DataFrame, product_dim: DataFrame, show_dim: DataFr
     out = facts.join(prod, facts["barcode"] == prod["product_dw_src_id"], "inner")
     for role in ["show", "preview_show", "replay_show"]:
         s = show_dim.select(F.col("dw_id").alias(f"{role}_dw_id"), F.col("dw_src_id").alias(f"{role}_dw_src_id"))
-        out = out.join(s, out[f"{role}_id"] == s[f"{role}_dw_src_id"], "left")
+        out = optional_join(out, s, f"{role}_id", f"{role}_dw_src_id", "order_id")
     return out.select(
         "dw_dt", "dw_ts", "dw_src_id", "product_dw_id", "product_dw_src_id",
         "show_dw_id", "show_dw_src_id", "preview_show_dw_id", "preview_show_dw_src_id",
@@ -124,16 +124,19 @@ def model_order_facts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_partitioned(_model_facts(spark, tables_dir), _job_path(spark, "m_order"))
 
 
-def star_join(model_facts: DataFrame, product_table: DataFrame, show_dim: DataFrame, events: DataFrame) -> DataFrame:
-    """One wide row per fact row: product, three show roles and the event; misses give nulls."""
-    p = product_table.select(F.col("dw_id").alias("_p_id"), "product_name", "category_1_dw_id", "category_2_dw_id")
-    out = model_facts.withColumn("barcode", F.col("product_dw_src_id"))
-    out = out.join(p, out["product_dw_id"] == p["_p_id"], "left")
-    for role, name in [("show", "show_name"), ("preview_show", "preview_show_name"), ("replay_show", "replay_show_name")]:
-        s = show_dim.select(F.col("dw_id").alias(f"_{role}_id"), F.col("show_name").alias(name))
-        out = out.join(s, out[f"{role}_dw_id"] == s[f"_{role}_id"], "left")
-    e = events.select(F.col("event_id").alias("_e_id"), F.col("type_name").alias("event_type_name"), "event_name")
-    out = out.join(e, out["event_dw_src_id"] == e["_e_id"], "left")
+def star_join(facts: DataFrame, product_dim: DataFrame, product_table: DataFrame, show_dim: DataFrame, events: DataFrame) -> DataFrame:
+    """One wide row per stamped item of a known product: the product's names, three show roles and the event; misses give nulls.
+
+    Each dimension is joined once per role, on the id that the item carries.
+    """
+    named = product_table.select("dw_src_id", "product_name", "category_1_dw_id", "category_2_dw_id")
+    products = product_dim.select("dw_src_id").join(named, "dw_src_id", "left").withColumnRenamed("dw_src_id", "_barcode")
+    out = facts.join(products, facts["barcode"] == products["_barcode"])
+    for role in ("show", "preview_show", "replay_show"):
+        names = show_dim.select(F.col("dw_src_id").alias(f"_{role}"), F.col("show_name").alias(f"{role}_name"))
+        out = optional_join(out, names, f"{role}_id", f"_{role}", "order_id")
+    named_events = events.select(F.col("event_id").alias("_event"), F.col("type_name").alias("event_type_name"), "event_name")
+    out = optional_join(out, named_events, "event_id", "_event", "order_id")
     return out.select("order_id", "user_id", "pay_dt", "barcode", "product_name", "category_1_dw_id",
                       "category_2_dw_id", "show_name", "preview_show_name", "replay_show_name", "event_type_name",
                       "event_name", "quantity", "price", "coupon_id", "coupon_discount_amount",
@@ -142,12 +145,11 @@ def star_join(model_facts: DataFrame, product_table: DataFrame, show_dim: DataFr
 
 def _star(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = read_table(spark, tables_dir, "product_feed")
-    shows = dimensions.upsert_show_dimension(read_table(spark, tables_dir, "shows"))
+    shows = dimensions.latest_shows(read_table(spark, tables_dir, "shows")).withColumnRenamed("show_id", "dw_src_id")
     product_dim = dimensions.upsert_product_dimension(feed)
     facts, _ = land_order_facts(read_table(spark, tables_dir, "order_items"))
-    model = model_order_facts(facts, product_dim, shows)
-    table = dimensions.model_product_table(feed, product_dim)
-    return star_join(model, table, shows, latest_events(read_table(spark, tables_dir, "promotions")))
+    return star_join(facts, product_dim, dimensions.model_product_table(feed, product_dim), shows,
+                     latest_events(read_table(spark, tables_dir, "promotions")))
 
 
 def star_join_order_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,7 +210,3 @@ def lookup_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = latest_events(read_table(spark, tables_dir, "promotions")).drop("create_dt")
     out = lookup_join(items, events, "_eid", "event_id", order=["type_name", "event_name"])
     return out.select("order_id", "barcode", "event_id", "type_name", "event_name")
-
-
-def replace_dimension_table(df: DataFrame, path: str) -> DataFrame:
-    return replace_table(df, path)

@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from larkspur.plans.calendar import SHOP_CALENDAR, Calendar, CalendarSpec, build_calendar, pay_date_range
 from larkspur.plans.orders import item_measures
+from larkspur.workspace import work_dir
 
 # A calendar's (day, cut, position) table is broadcast when it has at most this many rows.
 CALENDAR_BROADCAST_ROWS = 2_000_000
@@ -284,10 +285,16 @@ def assemble_vectors(order_items: DataFrame, promotions: DataFrame, cal: Calenda
 
 def train_purchase_classifier(order_items: DataFrame, promotions: DataFrame, cal: Calendar | None = None,
                               num_trees: int = 10, seed: int = 7) -> DataFrame:
-    """Fit a random forest on the train records and score the test records."""
+    """Fit a random forest on the train records and score the test records.
+
+    The records are computed once and stored by kind; fitting and scoring read their own part back.
+    """
     from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.functions import vector_to_array
-    rows = assemble_vectors(order_items, promotions, cal).select("user_id", "ds_kind", "label", "features")
+    spark = order_items.sparkSession
+    stored = f"{work_dir(spark, 'training-set')}/records"
+    assemble_vectors(order_items, promotions, cal).drop("features_array").write.partitionBy("ds_kind").parquet(stored)
+    rows = spark.read.parquet(stored).select("user_id", "ds_kind", "label", "features")
     train = rows.where("ds_kind = 'train'")
     test = rows.where("ds_kind = 'test'")
     model = RandomForestClassifier(numTrees=num_trees, seed=seed, labelCol="label",
@@ -315,6 +322,13 @@ def window_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return window_features(*_shop(spark, tables_dir))
 
 
+def window_features_multi_day_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same features over pre-sale items, whose orders can be paid over several days."""
+    from larkspur.workspace import read_table
+    return window_features(read_table(spark, tables_dir, "presale_items"), read_table(spark, tables_dir, "promotions"),
+                           build_calendar(SHOP_CALENDAR))
+
+
 def window_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return window_labels(_shop(spark, tables_dir)[0])
 

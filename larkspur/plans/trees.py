@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.operators.trees import Level, Step, build_tree, select_tree_nodes
+from larkspur.operators.trees import Level, Step, build_tree, map_leaves, select_leaves
 from larkspur.plans.orders import item_measures
 from larkspur.workspace import read_table
 
@@ -16,19 +16,29 @@ ORDER_FIELDS = ("quantity", "price", "revenue", "base_revenue", "discount_amount
 USER_TREE = [Level("days", "dw_dt"), Level("products", "barcode"), Level("orders", "order_id", ORDER_FIELDS)]
 
 
+MARCH_ORDERS = [Step("range", dt.date(2016, 3, 1), dt.date(2016, 3, 31)), Step("all"), Step("all")]
+ONE_PRODUCT = [Step("all"), Step("keys", ["6999999999997"]), Step("all")]
+
+
+def purchase_leaves(order_items: DataFrame, promotions: DataFrame) -> DataFrame:
+    """The order nodes of the purchase trees, with item measures: one row per user, day, product and order."""
+    return item_measures(order_items, promotions).withColumnRenamed("pay_dt", "dw_dt")
+
+
 def user_purchase_tree(order_items: DataFrame, promotions: DataFrame) -> DataFrame:
     """One row per user: days sorted by date, their products, and the orders with item measures."""
-    leaves = item_measures(order_items, promotions).withColumnRenamed("pay_dt", "dw_dt")
-    return build_tree(leaves, "user_id", USER_TREE)
+    return build_tree(purchase_leaves(order_items, promotions), "user_id", USER_TREE)
 
 
 def select_tree_nodes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tree = user_purchase_tree(read_table(spark, tables_dir, "order_items"), read_table(spark, tables_dir, "promotions"))
-    march = [Step("range", dt.date(2016, 3, 1), dt.date(2016, 3, 31)), Step("all"), Step("all")]
-    product = [Step("all"), Step("keys", ["6999999999997"]), Step("all")]
-    out = None
-    for no, path in [(1, march), (2, product)]:
-        rows = select_tree_nodes(tree, "user_id", USER_TREE, path, ["revenue"]).select(
-            F.lit(no).alias("path"), "user_id", "dw_dt", "barcode", "order_id", "revenue")
-        out = rows if out is None else out.unionByName(rows)
-    return out
+    leaves = purchase_leaves(read_table(spark, tables_dir, "order_items"), read_table(spark, tables_dir, "promotions"))
+    return select_leaves(leaves, USER_TREE, [MARCH_ORDERS, ONE_PRODUCT]).select(
+        "path", "user_id", "dw_dt", "barcode", "order_id", "revenue")
+
+
+def map_tree_nodes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net revenue of the promoted orders in March, alone and merged back into all purchase trees."""
+    leaves = purchase_leaves(read_table(spark, tables_dir, "order_items"), read_table(spark, tables_dir, "promotions"))
+    mapped = map_leaves(leaves, USER_TREE, MARCH_ORDERS, F.col("event_pe_cnt") != 0,
+                        {"net_revenue": F.col("revenue") - F.col("discount_amount")})
+    return mapped.select("mode", "user_id", "dw_dt", "barcode", "order_id", "revenue", "net_revenue")

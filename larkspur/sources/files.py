@@ -30,9 +30,12 @@ def write_by_partition(df: DataFrame, path: str, partition_by: Sequence[str], fm
 
 
 def read_staging_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
-    """Comma-separated staging files with one header line each, columns bound by position."""
+    """Comma-separated staging files with one header line each, columns bound by position.
+
+    Quoted fields may hold separators, line breaks and doubled quotes, so a file is read by one task. Empty fields are null.
+    """
     return spark.read.schema(schema).option("header", True).option("sep", sep).option("enforceSchema", True) \
-        .option("mode", "FAILFAST").csv(path)
+        .option("multiLine", True).option("lineSep", "\n").option("escape", '"').option("mode", "FAILFAST").csv(path)
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "\x01", compression: str | None = None,

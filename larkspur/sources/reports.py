@@ -4,13 +4,15 @@ day chunks, with the cursor for the next load."""
 from __future__ import annotations
 
 import datetime as dt
-import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from larkspur.operators.warehouse import path_exists
+from larkspur.sources.files import write_by_partition
+
 # Counts of an overview report, in file order.
 REPORT_COUNTS = ["Current Device Installs", "Daily Device Installs", "Daily Device Uninstalls",
                  "Daily Device Upgrades", "Current User Installs", "Total User Installs", "Daily User Installs",
@@ -78,5 +80,28 @@ def save_cursor(spark: SparkSession, path: str, cursor: dt.date) -> None:
     spark.createDataFrame([(cursor,)], "next_start_dt date").write.mode("overwrite").parquet(path)
 
 
-def report_folder_name(root: str) -> str:
-    return os.path.join(root, "reports")
+RUN_SCHEMA = "run_no int, next_start_dt date"
+
+
+def load_next_reports(spark: SparkSession, folder: str, table: str, cursors: str, first_start: dt.date, run_day: dt.date,
+                      name_pattern: str, offset: int = -1) -> DataFrame:
+    """Load the reports since the last run and return the whole table, each row with its run and the cursor which that run saved.
+
+    A run starts at the cursor that the last one saved below ``cursors`` (the first at ``first_start``) and takes the months whose
+    first day is not after ``run_day``. A month that is loaded again replaces its rows. The next cursor is the day after the latest month's
+    first day, moved by ``offset``; it is saved last, so a run that fails is simply run again.
+    """
+    def saved() -> DataFrame:
+        return spark.read.schema(RUN_SCHEMA).parquet(cursors)
+
+    last = saved().orderBy(F.desc("run_no")).first() if path_exists(spark, cursors) else None
+    run_no, start = (last["run_no"] + 1, last["next_start_dt"]) if last else (1, first_start)
+    rows = read_monthly_reports(spark, folder, months_in((start, run_day)), name_pattern)
+    typed = rows.select(F.lit(run_no).alias("run_no"), "report_month", F.to_date("Date").alias("report_date"),
+                        F.col("Current Device Installs").alias("current_device_installs"))
+    write_by_partition(typed, table, ["report_month"])
+    loaded = spark.read.schema(typed.schema).parquet(table)
+    latest = loaded.where(F.col("run_no") == run_no).agg(F.to_date(F.max("report_month"), "yyyyMM")).first()[0]
+    cursor = (latest or start - dt.timedelta(days=1)) + dt.timedelta(days=1 + offset)
+    spark.createDataFrame([(run_no, cursor)], RUN_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{cursors}/load={run_no}")
+    return loaded.join(saved(), "run_no").select(*typed.columns, "next_start_dt")

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from larkspur.operators.warehouse import path_exists
+
 RECORD_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType()),
                               T.StructField("ts", T.TimestampType())])
 
@@ -79,3 +81,24 @@ def subscribe(spark: SparkSession, topic: Topic, starting: str = "earliest", max
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
     return r.parquet(topic.path).select("key", "value")
+
+
+def _store(records: DataFrame, target: str, checkpoint: str) -> None:
+    query = records.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
+    query.trigger(availableNow=True).start().awaitTermination()
+
+
+def skip_to_latest(spark: SparkSession, topic: Topic, target: str, checkpoint: str) -> None:
+    """Let a subscription that has not run yet begin with the records published from now on.
+
+    A Kafka subscription does so by ``starting="latest"``. For a folder-backed topic the files there are marked as read in the
+    subscription's checkpoint, without reading them.
+    """
+    if not topic.is_kafka and not path_exists(spark, checkpoint):
+        _store(subscribe(spark, topic).where(F.lit(False)), target, checkpoint)
+
+
+def receive(spark: SparkSession, topic: Topic, target: str, checkpoint: str, starting: str = "earliest",
+            max_files: int | None = None) -> None:
+    """Store all records published so far, from where the subscription stopped last, at ``target``; each is stored once."""
+    _store(subscribe(spark, topic, starting, max_files), target, checkpoint)
