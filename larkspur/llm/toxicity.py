@@ -2,7 +2,7 @@
 
 Two zstandard dictionaries are learned: one of what ordinary texts are made of, and one that also holds what toxic texts
 use far more often. A window of text that compresses better with the second one shares wording with toxic texts. The
-bytes saved over all windows of a text are turned into a probability that is calibrated on labelled texts.
+bytes saved in a text's windows, on average, are turned into a probability that is calibrated on labelled texts.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, functions as F
 
-WINDOW_BYTES = 56
+WINDOW_BYTES = 40
 DICTIONARY_TERMS = 1500
 LEAST_LIFT = 10.0
 LEAST_CONTEXTS = 8
@@ -49,12 +49,12 @@ class ToxicityModel:
         return self.__dict__ | {"_compressors": None}  # they hold native memory and are rebuilt where they are used
 
     def evidence(self, text: str | None) -> float:
-        """Bytes that the toxic dictionary saves over the ordinary one, beyond chance, damped for long texts."""
+        """Bytes a window that the toxic dictionary saves over the ordinary one, beyond chance; a few more windows damp very short texts."""
         if self._compressors is None:
             self._compressors = tuple(map(_compressor, (self.ordinary, self.toxic)))
         ordinary, toxic = (c.compress for c in self._compressors)
         saved = [len(ordinary(w)) - len(toxic(w)) for w in text_windows(text)]
-        return sum(s - CHANCE_BYTES for s in saved if s > CHANCE_BYTES) / (3 + len(saved)) ** 0.5
+        return sum(s - CHANCE_BYTES for s in saved if s > CHANCE_BYTES) / (3 + len(saved))
 
     def probability(self, evidence):
         return 1 / (1 + np.exp(-(self.intercept + self.slope * np.log1p(evidence))))
@@ -107,8 +107,9 @@ def _dictionaries(sample: DataFrame) -> tuple[bytes, bytes]:
         F.col("words").alias("word"), F.concat(F.array(F.lit("")), "words").alias("after"))).alias("p")).where("p.word is not null")
     held = pairs.groupBy("id", "toxic", "p.word").agg(F.min("p.after").alias("after"))
     parts = F.array_distinct(F.array("word", *[F.left("word", F.lit(n)) for n in STEM_LETTERS]))
-    counts = held.withColumn("word", F.explode(parts)).groupBy("word").agg(F.count_distinct(F.when(F.col("toxic") == 0, F.col("id"))).alias("ordinary"),
-                                      F.count_distinct(F.when(F.col("toxic") == 1, F.col("after"))).alias("marked"))
+    begun = held.select("id", "toxic", "after", F.explode(parts).alias("word")).groupBy("id", "toxic", "word").agg(F.min("after").alias("after"))
+    counts = begun.groupBy("word").agg(F.count_distinct(F.when(F.col("toxic") == 0, F.col("id"))).alias("ordinary"),
+                                       F.count_distinct(F.when(F.col("toxic") == 1, F.col("after"))).alias("marked"))
     texts = {0: 1, 1: 1} | {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     common = {r["word"] for r in counts.where("ordinary > 0").orderBy(F.desc("ordinary"), "word").limit(DICTIONARY_TERMS).collect()}
     telling = (F.col("marked") >= LEAST_CONTEXTS) & (F.col("marked") / texts[1] > LEAST_LIFT * (F.col("ordinary") + 1) / texts[0])
