@@ -1,69 +1,92 @@
 """Toxicity scores from compression distance.
 
 Two zstandard dictionaries are learned: one of what ordinary texts are made of, and one that also holds what toxic texts
-use far more often. A window of text that compresses better with the second one shares wording with toxic texts. The
-bytes saved in a text's windows, on average, are turned into a probability that is calibrated on labelled texts.
+use far more often. A window slides over the text from word to word. One that the second dictionary shortens by at least a
+threshold's share is a hit, whatever stands around it. The number of hits is turned into a probability. Threshold and
+probability are calibrated on labelled texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, functions as F
 
-WINDOW_BYTES = 40
+WINDOW_LETTERS = 40
+_WINDOW = re.compile(rf"[^\W\d_]{{1,{WINDOW_LETTERS}}}")
 DICTIONARY_TERMS = 1500
 LEAST_LIFT = 10.0
 LEAST_CONTEXTS = 8
-#: Savings of so many bytes in a window are chance.
-CHANCE_BYTES = 2
+#: The shares of a window's size from which the least saving of a hit is chosen.
+THRESHOLDS = (0.3, 0.4, 0.45, 0.5, 0.55, 0.6, 0.65, 0.7, 0.8)
+#: Bytes that zstandard must find in a row to refer to a dictionary.
+MIN_MATCH = 4
+#: So many windows' savings are remembered, as most words come again.
+KNOWN_WINDOWS = 100_000
 #: Besides whole words, their beginnings of so many letters can mark toxic texts.
 STEM_LETTERS = (5, 6, 7)
 
 
-def text_windows(text: str | None) -> Iterator[bytes]:
-    """The whole text in pieces of ``WINDOW_BYTES`` or a little more, cut between words where there is a gap."""
-    data = b" " + b" ".join((text or "").lower().encode("utf-8", "replace").split()) + b" "
-    start, last = 0, len(data) - 1
-    while start < last:
-        end = data.find(b" ", start + WINDOW_BYTES, start + 2 * WINDOW_BYTES)
-        end = min(start + 2 * WINDOW_BYTES, last) if end < 0 else end
-        yield data[start:end + 1]
-        start = end
+def text_windows(text: str | None) -> Iterator[str]:
+    """Every word of the text, in small letters; those of more than ``WINDOW_LETTERS`` in pieces."""
+    return map(re.Match.group, _WINDOW.finditer((text or "").lower()))
 
 
 @dataclass
 class ToxicityModel:
-    """Two dictionaries' contents, and the logistic curve from evidence to probability."""
+    """Two dictionaries' contents, the least saving of a hit, and the logistic curve from hits to probability."""
     ordinary: bytes
     toxic: bytes
     intercept: float = 0.0
     slope: float = 0.0
-    _compressors: tuple | None = field(default=None, repr=False)
+    threshold: float = THRESHOLDS[0]
+    _saving: Callable[[str], float] | None = field(default=None, repr=False)
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"_compressors": None}  # they hold native memory and are rebuilt where they are used
+        return self.__dict__ | {"_saving": None}  # it holds native memory and is rebuilt where it is used
 
-    def evidence(self, text: str | None) -> float:
-        """Bytes a window that the toxic dictionary saves over the ordinary one, beyond chance; a few more windows damp very short texts."""
-        if self._compressors is None:
-            self._compressors = tuple(map(_compressor, (self.ordinary, self.toxic)))
-        ordinary, toxic = (c.compress for c in self._compressors)
-        saved = [len(ordinary(w)) - len(toxic(w)) for w in text_windows(text)]
-        return sum(s - CHANCE_BYTES for s in saved if s > CHANCE_BYTES) / (3 + len(saved))
+    def hits(self, text: str | None, thresholds: tuple[float, ...]) -> list[int]:
+        """For each threshold, in how many windows the toxic dictionary saves at least this share over the ordinary one."""
+        if self._saving is None:
+            self._saving = _window_saving(self.ordinary, self.toxic)
+        saved = [s for s in map(self._saving, text_windows(text)) if s > 0]
+        return [sum(s >= t for s in saved) for t in thresholds]
 
-    def probability(self, evidence):
-        return 1 / (1 + np.exp(-(self.intercept + self.slope * np.log1p(evidence))))
+    def probability(self, hits):
+        return 1 / (1 + np.exp(-(self.intercept + self.slope * np.log1p(hits))))
+
+
+def _window_saving(ordinary: bytes, toxic: bytes) -> Callable[[str], float]:
+    """The share of a window's size with the ordinary dictionary that the toxic one saves."""
+    # what both dictionaries end in follows every window: zstandard stores very short input as it is, which would hide savings
+    tail = ordinary[-64:]
+    with_ordinary, with_toxic = (_compressor(content).compress for content in (ordinary, toxic))
+    tail_size = len(with_ordinary(tail))
+    marks = toxic[:len(toxic) - len(ordinary) + 1]
+    shortest_matches = {marks[i:i + MIN_MATCH] for i in range(len(marks) - MIN_MATCH + 1)}
+
+    @lru_cache(KNOWN_WINDOWS)
+    def saving(window: str) -> float:
+        data = f" {window} ".encode("utf-8", "replace")
+        if shortest_matches.isdisjoint([data[i:i + MIN_MATCH] for i in range(len(data) - MIN_MATCH + 1)]):
+            return 0.0  # nothing to match in what only the toxic dictionary holds
+        data += tail
+        size = len(with_ordinary(data))
+        return (size - len(with_toxic(data))) / max(size - tail_size, 1)
+
+    return saving
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY, min_match=4, window_log=15, hash_log=14, chain_log=15, search_log=3,
-        target_length=16, write_content_size=0, write_dict_id=0, write_checksum=0, format=zstandard.FORMAT_ZSTD1_MAGICLESS)
+        strategy=zstandard.STRATEGY_GREEDY, min_match=MIN_MATCH, window_log=17, hash_log=15, chain_log=16, search_log=5,
+        target_length=32, write_content_size=0, write_dict_id=0, write_checksum=0, format=zstandard.FORMAT_ZSTD1_MAGICLESS)
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
@@ -90,9 +113,12 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = 600
     sample = texts.join(F.broadcast(chosen), F.col("id") == F.col("of")).select("id", "text", "toxic")
 
     model = ToxicityModel(*_dictionaries(sample))
-    measured = _measure(sample.select("toxic", "text"), model, "toxic int").collect()
-    truth, evidence = np.array([r["toxic"] for r in measured]), np.array([r["evidence"] for r in measured])
-    model.intercept, model.slope = _logistic(np.log1p(evidence), truth, np.array([1 / share[t] for t in truth.tolist()]))
+    measured = _measure(sample.select("toxic", "text"), model, "toxic int", THRESHOLDS).collect()
+    truth, hits = np.array([r["toxic"] for r in measured]), np.log1p([r["hits"] for r in measured])
+    weight = np.array([1 / share[t] for t in truth.tolist()])
+    curves = [_logistic(hits[:, i], truth, weight) for i in range(len(THRESHOLDS))]
+    loss = [np.average(np.logaddexp(0, (1 - 2 * truth) * (b + m * hits[:, i])), weights=weight) for i, (b, m) in enumerate(curves)]
+    model.threshold, (model.intercept, model.slope) = THRESHOLDS[np.argmin(loss)], curves[np.argmin(loss)]
     return model
 
 
@@ -130,27 +156,27 @@ def _logistic(x: np.ndarray, truth: np.ndarray, weight: np.ndarray) -> tuple[flo
     return float(beta[0]), float(max(beta[1], 0))
 
 
-def _measure(rows: DataFrame, model: ToxicityModel, first: str) -> DataFrame:
-    """The first column as it is, and the evidence in the second one's text."""
+def _measure(rows: DataFrame, model: ToxicityModel, first: str, thresholds: tuple[float, ...]) -> DataFrame:
+    """The first column as it is, and the hits in the second one's text for each threshold."""
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(map(shared.value.evidence, batch.column(1).to_pylist()), pa.float64())],
-                [first.split()[0], "evidence"])
+                [batch.column(0), pa.array([shared.value.hits(t, thresholds) for t in batch.column(1).to_pylist()], pa.list_(pa.int32()))],
+                [first.split()[0], "hits"])
 
-    return rows.mapInArrow(run, f"{first}, evidence double")
+    return rows.mapInArrow(run, f"{first}, hits array<int>")
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, score)``, one row per input row: how likely the text is to be labelled toxic.
 
-    Null and empty texts, which show no evidence, get the probability of a text without any.
+    Null and empty texts, which have no hits, get the probability of a text without any.
     """
     rows = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    measured = _measure(rows, model, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}")
-    curve = F.lit(model.intercept) + F.lit(model.slope) * F.log1p("evidence")
+    measured = _measure(rows, model, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}", (model.threshold,))
+    curve = F.lit(model.intercept) + F.lit(model.slope) * F.log1p(F.col("hits")[0])
     return measured.select("doc_id", (1 / (1 + F.exp(-curve))).alias("score"))
 
 
@@ -160,7 +186,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([shared.value.evidence(t) for t in batch.column(position).to_pylist()])
+            found = np.array([shared.value.hits(t, (shared.value.threshold,))[0] for t in batch.column(position).to_pylist()])
             yield batch.filter(pa.array(shared.value.probability(found) < threshold))
 
     return documents.mapInArrow(run, documents.schema)

@@ -103,6 +103,9 @@ def test_toxicity_of_odd_texts(spark):
     assert got[-2] > 0.5 and max(got[:-2] + got[-1:]) < 0.5
     assert drop_toxic(fresh, model).count() == fresh.count() - 1
     assert 0 <= score_toxicity(fresh, fit_toxicity(rows, labels.where("toxic = 0"))).first()["score"] < 0.5
+    # ordinary text around the insults does not cancel them, however long it is
+    long = documents(spark, [f"{prose(70, 900)} nincompoop {prose(71, 900)} blithering {prose(72, 900)}", prose(73, 2700)])
+    assert [r["score"] > 0.5 for r in score_toxicity(long, model).orderBy("doc_id").collect()] == [True, False]
 
 
 def test_neighbours_against_brute_force(spark, tables):
