@@ -214,3 +214,11 @@ def test_licenses(spark, tables, texts, tmp_path):
             assert got[i][:5] == plain_licenses(text), text
             assert set(filter(None, got[i][4].split(","))) <= set(got[i][5].split(","))
     assert got[len(ODD_TEXTS) + 3][5] == "mit" and 0.9 <= got[len(ODD_TEXTS) + 3][6] < 1
+
+
+def test_short_license_notices(spark, tmp_path):
+    notices = {"This work is licensed under the GNU General Public License, version 3.": "gpl", "Licensed under the GNU Lesser General Public License v2.1": "lgpl",
+               "# licensed under the AGPL": "agpl", "Licensed under the BSD 3-Clause License.": "bsd", "Licensed under the Mozilla Public License, version 2.0": "mpl-2",
+               "The general public is licensed to fish": ""}
+    folder, _ = written(spark, tmp_path, list(notices))
+    assert [r["labels"] for r in queries.document_licenses(spark, folder).orderBy("doc_id").collect()] == list(notices.values())
