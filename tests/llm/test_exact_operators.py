@@ -11,6 +11,7 @@ import pytest
 import xxhash
 
 from larkspur.llm import queries, repeat_dedup, simhash_dedup
+from larkspur.llm.license_scan import find_licenses
 from larkspur.llm.decontamination import contaminated_words, remove_contamination
 from larkspur.workspace import read_table
 from .rows import ODD_TEXTS, documents, prose
@@ -222,3 +223,12 @@ def test_short_license_notices(spark, tmp_path):
                "The general public is licensed to fish": ""}
     folder, _ = written(spark, tmp_path, list(notices))
     assert [r["labels"] for r in queries.document_licenses(spark, folder).orderBy("doc_id").collect()] == list(notices.values())
+
+
+def test_wrapped_license_notices(spark, tmp_path):
+    texts = ["/*\n * Copyright. Permission is hereby granted, free of charge, to any person obtaining a copy\n *\n * of this software and associated documentation files",
+             "# This program is free software: you can redistribute it\n# and/or modify it under the terms of the\n# GNU General\n# Public License as published",
+             "Licensed under the MIT License.\nLicensed under the MIT License.", "Permission is hereby granted, free of charge,\n" + "to any other word\n" * 30]
+    folder, _ = written(spark, tmp_path, texts)
+    found = find_licenses(spark.read.parquet(f"{folder}/documents.parquet")).orderBy("doc_id").collect()
+    assert [[(b["label"], b["block"]) for b in r["blocks"]] for r in found] == [[("mit", 1)], [("gpl", 0)], [("mit", 0), ("mit", 1)], []]
