@@ -39,10 +39,15 @@ KNOWN_FORMS = (
 )
 WINDOW = 20
 #: A string counts for the first class whose characters it keeps to. Letters alone are words, so classes ask for a digit.
+#: Small letters joined by symbols are often titles with a date in them, so there a letter must follow a digit twice.
 CANDIDATE_CLASSES = (
     CandidateClass("entropy_hex", r"(?<![0-9A-Za-z+/_-])(?=[0-9A-F]*[0-9])[0-9A-F]{20,}(?![0-9A-Za-z+/_-])", 2.9),
     CandidateClass("entropy_alnum", r"(?<![0-9A-Za-z+/_-])(?=[A-Za-z]*[0-9])(?=[0-9a-z]*[A-Z])(?=[0-9A-Z]*[a-z])[0-9A-Za-z]{20,}(?![0-9A-Za-z+/_-])", 3.6),
     CandidateClass("entropy_base64", r"(?<![0-9A-Za-z+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9A-Za-z]*[+/_-])(?=[0-9a-z+/_-]*[A-Z])[0-9A-Za-z+/_-]{20,}={0,2}(?![0-9A-Za-z+/_-])", 3.8),
+    CandidateClass("entropy_small_hex", r"(?<![0-9A-Za-z+/_-])(?=[a-f]*[0-9])(?=[0-9]*[a-f])[0-9a-f]{20,23}(?![0-9A-Za-z+/_-])", 2.9),
+    CandidateClass("entropy_small", r"(?<![0-9A-Za-z+/_-])(?=[a-z]*[0-9])(?=[0-9a-f]*[g-z])[0-9a-z]{20,}(?![0-9A-Za-z+/_-])", 3.5),
+    CandidateClass("entropy_capital", r"(?<![0-9A-Za-z+/_-])(?=[A-Z]*[0-9])(?=[0-9A-F]*[G-Z])[0-9A-Z]{20,}(?![0-9A-Za-z+/_-])", 3.5),
+    CandidateClass("entropy_joined", r"(?<![0-9A-Za-z+/_-])(?=[0-9a-z]*[+/_-])(?=(?:[0-9a-z+/_-]*?[0-9][a-z]){2})[0-9a-z+/_-]{20,}={0,2}(?![0-9A-Za-z+/_-])", 3.5),
 )
 #: Identifiers and addresses that look random but open nothing, and values that say they are examples.
 ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"^[0-9]+([-_/][0-9]+)*$", r"(?i)example|sample|placeholder|dummy|redacted|xxxx|0000000|1234567")

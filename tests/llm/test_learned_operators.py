@@ -143,6 +143,14 @@ def test_window_entropy_is_that_of_the_best_window(spark):
     assert np.allclose(got, [max((entropy(v[i:i + 20]) for i in range(len(v) - 19)), default=0) for v in values])
 
 
+def test_random_keys_of_one_letter_case_are_masked(spark):
+    # made up for this test: none of these opens anything
+    keys = ["q7m2xk9v4tz8w1hj5rbn", "sk_live_" + "q7m2xk9v4tz8w1hj5rbn", "Q7M2XK5V4TZ3W6HJ5RBN", "3f9a0c7be1d4825fa6b0"]
+    plain = ["internationalisation2", "notes-of-the-meeting-2024-05-17", "/usr/share/doc/packages/readme2", "20240517123456789012345"]
+    got = [r["text"] for r in redact_secrets(documents(spark, [f"use {k} here" for k in keys + plain])).orderBy("doc_id").collect()]
+    assert got == ["use [REDACTED] here"] * len(keys) + [f"use {p} here" for p in plain]
+
+
 def test_secrets_are_masked(spark):
     # made up for this test: these open nothing
     rows = documents(spark, ["a token=abcdef0123456789abcdef01 b", "é AKIA" + "Z9" * 9 + ".", "clean", None, ""], n_chars=1, secrets="clash")
