@@ -7,8 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from larkspur.llm import (decontamination, html_extraction, language_id, license_scan, neighbours, repeat_dedup,
-                          secret_scan, simhash_dedup, source_mixing, toxicity)
+from larkspur.llm import (decontamination, html_extraction, language_id, license_scan, neighbours, periodic_runs,
+                          repeat_dedup, secret_scan, simhash_dedup, source_mixing, toxicity)
 from larkspur.workspace import read_table
 
 
@@ -99,3 +99,14 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, what is left of it once all strings of 400 bytes that occur more than once are gone."""
     found = repeat_dedup.remove_repeats(read_table(spark, tables_dir, "documents"), length=400)
     return found.select(F.col("row_id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_word_runs(documents: DataFrame) -> DataFrame:
+    """For every document, how many runs of words repeat with a period, the longest of them, and checksums of all runs and of the text without them."""
+    found = periodic_runs.collapse_runs(documents, least=12)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.col2")).alias("start"), "longest.length", (-F.col("longest.col3")).alias("period"),
+        F.expr("longest.length * 1000 div -longest.col3").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
