@@ -17,7 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-SLICE_BYTES = 1 << 21
+from larkspur.llm.word_arrays import slices, spread, text_bytes, words_of
+
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -109,13 +110,6 @@ def _equal_words(words: np.ndarray, a: np.ndarray, b: np.ndarray, room: np.ndarr
     return length
 
 
-def _spread(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All numbers of the ranges ``first`` to before ``last``, and which range each is from."""
-    sizes = np.maximum(last - first, 0)
-    which = np.repeat(np.arange(len(sizes)), sizes)
-    return np.arange(len(which)) + (first - np.cumsum(sizes) + sizes)[which], which
-
-
 def border_runs(words: np.ndarray, bounds: np.ndarray, grammar: Grammar, least: int) -> np.ndarray:
     """Rows ``(symbol, start, end, period)``: runs inside each symbol's place that cross the border of its parts.
 
@@ -159,7 +153,7 @@ def border_runs(words: np.ndarray, bounds: np.ndarray, grammar: Grammar, least:
             at, base = anchor[own], kind_at[anchor[own]] * total
             for low, high in ((np.maximum(at + shortest, after[own]), np.minimum(at + furthest, end[own] - size + 1)),
                               (np.maximum(at - furthest + 1, start[own]), np.minimum(at - shortest + 1, before[own]))):
-                some, which = _spread(np.searchsorted(ordered, base + low), np.searchsorted(ordered, base + np.maximum(low, high)))
+                some, which = spread(np.searchsorted(ordered, base + low), np.searchsorted(ordered, base + np.maximum(low, high)))
                 other = places[some]
                 pairs.append(np.stack([own[which], np.minimum(other, at[which]), np.abs(other - at[which])]))
         symbol, place, period = np.unique(np.concatenate(pairs, axis=1), axis=1) if sum(p.shape[1] for p in pairs) else np.empty((3, 0), np.int64)
@@ -193,7 +187,7 @@ def all_runs(grammar: Grammar, found: np.ndarray) -> np.ndarray:
         known = symbol >= 0
         known[known] = holds[symbol[known]]
         symbol, place = symbol[known], place[known]
-        some, which = _spread(np.searchsorted(found[:, 0], symbol), np.searchsorted(found[:, 0], symbol, "right"))
+        some, which = spread(np.searchsorted(found[:, 0], symbol), np.searchsorted(found[:, 0], symbol, "right"))
         moved = (place - grammar.start[symbol])[which]
         out.append(np.stack([found[some, 1] + moved, found[some, 2] + moved, found[some, 3]], axis=1))
         right = place + grammar.middle[symbol] - grammar.start[symbol]
@@ -214,16 +208,8 @@ def word_runs(words: np.ndarray, bounds: np.ndarray, least: int = 12) -> np.ndar
     return all_runs(grammar, border_runs(words, bounds, grammar, least))
 
 
-def _words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts, end to end, and where each text's words begin and end."""
-    lists = pc.ascii_split_whitespace(pc.fill_null(texts, "").cast(pa.large_string()))
-    words, bounds = lists.values.slice(lists.offsets[0].as_py(), lists.offsets[-1].as_py() - lists.offsets[0].as_py()), lists.offsets.to_numpy()
-    filled = pc.greater(pc.binary_length(words), 0).to_numpy(zero_copy_only=False)
-    return words.filter(pa.array(filled)), np.r_[0, np.cumsum(filled)][bounds - bounds[0]]
-
-
 def _collapsed(texts: pa.Array, least: int) -> list[pa.Array]:
-    words, bounds = _words_of(texts)
+    words, bounds = words_of(texts)
     numbers = words.dictionary_encode().indices.to_numpy()
     runs = word_runs(numbers, bounds, least)
     ends = np.zeros(len(words) + 1, np.int64)
@@ -249,14 +235,9 @@ def collapse_runs(documents: DataFrame, least: int = 12, id_col: str = "doc_id",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
-            start = 0
-            while start < len(sizes):
-                limit = SLICE_BYTES + (sizes[start - 1] if start else 0)
-                end = max(int(np.searchsorted(sizes, limit)), start + 1)
+            for start, end in slices(text_bytes(batch.column(1))):
                 part = batch.slice(start, end - start)
                 yield pa.RecordBatch.from_arrays([part.column(0), *_collapsed(part.column(1), least)], ["doc_id", "n_words", "runs", "collapsed"])
-                start = end
 
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_words long, "
                                 "runs array<struct<start: long, length: long, period: long>>, collapsed string")

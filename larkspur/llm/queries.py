@@ -7,8 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from larkspur.llm import (decontamination, html_extraction, language_id, license_scan, neighbours, periodic_runs,
-                          repeat_dedup, secret_scan, simhash_dedup, source_mixing, toxicity)
+from larkspur.llm import (decontamination, html_extraction, language_id, license_scan, minhash_dedup, neighbours,
+                          periodic_runs, repeat_dedup, secret_scan, simhash_dedup, source_mixing, toxicity)
 from larkspur.workspace import read_table
 
 
@@ -110,3 +110,9 @@ def repeated_word_runs(documents: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.col2")).alias("start"), "longest.length", (-F.col("longest.col3")).alias("period"),
         F.expr("longest.length * 1000 div -longest.col3").alias("exponent_milli"),
         F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of every document among those that share 80 % of their 2-word shingles, and whether it is the one to keep."""
+    found = minhash_dedup.minhash_groups(read_table(spark, tables_dir, "documents"), shingle_words=2)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))

@@ -44,7 +44,7 @@ def test_runs_of_repetitive_texts(least):
         bounds = np.cumsum([0] + [len(t) for t in texts])
         want = [(s + bounds[i], e + bounds[i], q) for i, t in enumerate(texts) for s, e, q in plain_runs(t, least)]
         found = periodic_runs.word_runs(np.array(sum(texts, []), np.int64), bounds, least)
-        assert found.tolist() == sorted(want, key=lambda r: (r[0], r[2])), (seed, texts)
+        assert [tuple(r) for r in found.tolist()] == sorted(want, key=lambda r: (r[0], r[2])), (seed, texts)
 
 
 def test_one_period_of_every_run_stays(spark, monkeypatch):
