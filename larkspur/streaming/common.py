@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -103,6 +104,33 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(self.path).select(*[f.name for f in self.schema.fields])
 
 
+class InOrder:
+    """Rows of a numbered feed, held back until all rows with smaller numbers have landed.
+
+    ``seq`` counts up from ``first`` by one. Each micro-batch's ``ready`` rows continue those of the one before; rows beyond a
+    missing number wait in a versioned table. ``left`` gives the rows that still wait, for the end of input.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, first: int = 0):
+        self.first = first
+        self.held = VersionedTable(spark, os.path.join(path, "held"), schema)
+        self.position = VersionedTable(spark, os.path.join(path, "position"), T.StructType([T.StructField("next", T.LongType())]))
+
+    def ready(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        before = self.position.read_before(batch_id).first()
+        start = before["next"] if before else self.first
+        rows = self.held.read_before(batch_id).unionByName(batch.select(*self.held.schema.names))
+        numbers = rows.select("seq").where(F.col("seq") >= start)
+        after = numbers.select((F.col("seq") + 1).alias("seq")).union(numbers.sparkSession.range(start, start + 1).select("id"))
+        missing = after.join(numbers, "seq", "left_anti").agg(F.min("seq")).first()[0]
+        self.held.write(rows.where(F.col("seq") > missing), batch_id)
+        self.position.write(rows.sparkSession.range(missing, missing + 1).select(F.col("id").alias("next")), batch_id)
+        return rows.where(F.col("seq") < missing)
+
+    def left(self) -> DataFrame:
+        return self.held.read_latest()
+
+
 def job_folders(spark: SparkSession, name: str) -> dict[str, str]:
     """Fresh checkpoint, state and output folders for one run of a streaming job."""
     root = work_dir(spark, name)

@@ -1,15 +1,12 @@
-"""Order-dependent streams: keyed runs, the aligned merge and running app metrics.
+"""Order-dependent streams: keyed runs and running app metrics.
 
 These keep cross-batch state as tables versioned by micro-batch id (see ``common``). Each
 micro-batch is processed with the batch operators (blocked scans, joins and aggregations), so a
-hot key is still spread over many tasks. The aligned merge is the exception: its release rule
-depends on every earlier row of every source, so each micro-batch is replayed in order in one
-pandas task; the work per task is bounded by the micro-batch size plus the pending rows.
+hot key is still spread over many tasks. Rows that land before earlier ones wait for them.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +14,7 @@ from pyspark.sql import types as T
 from larkspur.operators.ordering import keyed_runs, running_sum
 from larkspur.plans.logs import EVENT_COLUMNS, unwrap_monitor_events
 from larkspur.sources.topics import Topic, as_records, read_topic
-from larkspur.streaming.common import VersionedTable, job_folders, run_to_end, table_stream
+from larkspur.streaming.common import InOrder, VersionedTable, job_folders, run_to_end, table_stream
 
 RUN_SCHEMA = T.StructType([
     T.StructField("k", T.StringType()), T.StructField("first_seq", T.LongType()), T.StructField("v", T.LongType()),
@@ -25,6 +22,8 @@ RUN_SCHEMA = T.StructType([
     T.StructField("amount", T.LongType()),
 ])
 
+FEED_SCHEMA = T.StructType([T.StructField("k", T.StringType()), *[T.StructField(c, T.LongType()) for c in ("seq", "v", "amount")]])
+
 
 def advance_runs(open_runs: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Continue each key's open run with a batch of rows; return (closed runs, new open runs).
@@ -56,27 +55,29 @@ def advance_runs(open_runs: DataFrame, rows: DataFrame) -> tuple[DataFrame, Data
         untouched.select(*RUN_SCHEMA.fieldNames()))
 
 
-def run_keyed_runs(rows: DataFrame, state: VersionedTable, closed: VersionedTable, checkpoint: str):
+def run_keyed_runs(rows: DataFrame, state: VersionedTable, closed: VersionedTable, waiting: InOrder, checkpoint: str):
     """Stream runs: closed runs are written per micro-batch, open runs kept in versioned state."""
     def step(batch: DataFrame, batch_id: int) -> None:
-        done, still = advance_runs(state.read_before(batch_id), batch)
+        done, still = advance_runs(state.read_before(batch_id), waiting.ready(batch.select("k", "seq", "v", "amount"), batch_id))
         closed.write(done, batch_id)
         state.write(still, batch_id)
 
     return run_to_end(rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step))
 
 
-def flushed_runs(state: VersionedTable, closed: VersionedTable) -> DataFrame:
-    """Every closed run plus the open runs at the end of input."""
-    return closed.read_all().unionByName(state.read_latest())
+def flushed_runs(state: VersionedTable, closed: VersionedTable, waiting: InOrder) -> DataFrame:
+    """Every closed run, and those that are open or wait for missing rows at the end of input."""
+    done, still = advance_runs(state.read_latest(), waiting.left())
+    return closed.read_all().unionByName(done).unionByName(still)
 
 
 def stream_keyed_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = job_folders(spark, "keyed-runs")
     state = VersionedTable(spark, f["state"], RUN_SCHEMA)
     closed = VersionedTable(spark, f["output"], RUN_SCHEMA)
-    run_keyed_runs(table_stream(spark, tables_dir, "sequenced_feeds", None), state, closed, f["checkpoint"])
-    return flushed_runs(state, closed).select("k", "first_seq", "v", "last_seq", "n_rows", "amount")
+    waiting = InOrder(spark, f["store"], FEED_SCHEMA)
+    run_keyed_runs(table_stream(spark, tables_dir, "sequenced_feeds", None), state, closed, waiting, f["checkpoint"])
+    return flushed_runs(state, closed, waiting).select("k", "first_seq", "v", "last_seq", "n_rows", "amount")
 
 
 def aligned_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,98 +89,6 @@ def aligned_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merged.select("v", F.col("sources").cast("array<struct<k:string,amount:bigint>>").alias("sources"))
 
 
-# Aligned merge of ordered sources, replayed row by row inside each micro-batch.
-
-PENDING_SCHEMA = T.StructType([
-    T.StructField("kind", T.StringType()), T.StructField("k", T.StringType()), T.StructField("seq", T.LongType()),
-    T.StructField("v", T.LongType()), T.StructField("amount", T.LongType()),
-])
-RELEASE_SCHEMA = T.StructType([
-    T.StructField("release_seq", T.LongType()), T.StructField("v", T.LongType()),
-    T.StructField("sources", T.ArrayType(T.StructType([T.StructField("k", T.StringType()),
-                                                        T.StructField("amount", T.LongType())]))),
-])
-_STEP_SCHEMA = T.StructType(PENDING_SCHEMA.fields + [T.StructField("release_seq", T.LongType()),
-                                                     T.StructField("sources_json", T.StringType())])
-
-
-def replay_merge(rows: pd.DataFrame, n_sources: int) -> pd.DataFrame:
-    """Replay pending state and new rows in seq order; return releases and the new state.
-
-    State rows: kind ``pending`` (buffered rows) and ``last`` (a source's last-seen v).
-    """
-    import json
-    last = {r.k: r.v for r in rows[rows.kind == "last"].itertuples()}
-    buffers: dict[str, list] = {}
-    for r in rows[rows.kind == "pending"].sort_values("seq").itertuples():
-        buffers.setdefault(r.k, []).append((r.seq, r.v, r.amount))
-    out = []
-    for r in rows[rows.kind == "row"].sort_values("seq").itertuples():
-        buffers.setdefault(r.k, []).append((r.seq, r.v, r.amount))
-        last[r.k] = r.v
-        if len(last) >= n_sources and len(buffers) >= n_sources and all(buffers.get(k) for k in last):
-            f = min(last.values())
-            released: dict[int, dict[str, tuple]] = {}
-            for k in sorted(buffers):
-                keep = []
-                for seq, v, amount in buffers[k]:
-                    if v <= f:
-                        cur = released.setdefault(v, {}).get(k)
-                        if cur is None or seq > cur[0]:
-                            released[v][k] = (seq, amount)
-                    else:
-                        keep.append((seq, v, amount))
-                buffers[k] = keep
-            for v in sorted(released):
-                srcs = [{"k": k, "amount": None if pd.isna(a) else int(a)} for k, (_, a) in sorted(released[v].items())]
-                out.append({"kind": "release", "k": None, "seq": None, "v": v, "amount": None,
-                            "release_seq": int(r.seq), "sources_json": json.dumps(srcs)})
-    for k, items in buffers.items():
-        for seq, v, amount in items:
-            out.append({"kind": "pending", "k": k, "seq": seq, "v": v, "amount": amount, "release_seq": None,
-                        "sources_json": None})
-    for k, v in last.items():
-        out.append({"kind": "last", "k": k, "seq": None, "v": v, "amount": None, "release_seq": None,
-                    "sources_json": None})
-    frame = pd.DataFrame(out, columns=[f.name for f in _STEP_SCHEMA.fields])
-    for c in ("seq", "v", "amount", "release_seq"):
-        frame[c] = frame[c].astype("Int64")
-    return frame
-
-
-def merge_step(state: DataFrame, batch: DataFrame, n_sources: int) -> DataFrame:
-    rows = state.unionByName(batch.select(F.lit("row").alias("kind"), "k", "seq", "v", "amount"))
-
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        return replay_merge(pdf, n_sources)
-
-    return rows.groupBy(F.lit(0).alias("_g")).applyInPandas(fn, _STEP_SCHEMA)
-
-
-def run_aligned_merge(rows: DataFrame, state: VersionedTable, released: VersionedTable, checkpoint: str,
-                      n_sources: int):
-    sources_type = RELEASE_SCHEMA["sources"].dataType
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        out = merge_step(state.read_before(batch_id), batch, n_sources)
-        staged = VersionedTable(batch.sparkSession, state.path + "-step", _STEP_SCHEMA)
-        staged.write(out, batch_id)
-        step_rows = staged.read(batch_id)
-        released.write(step_rows.where("kind = 'release'").select(
-            "release_seq", "v", F.from_json("sources_json", sources_type).alias("sources")), batch_id)
-        state.write(step_rows.where("kind != 'release'").select(*PENDING_SCHEMA.fieldNames()), batch_id)
-
-    return run_to_end(rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step))
-
-
-def stream_aligned_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = job_folders(spark, "aligned-merge")
-    state = VersionedTable(spark, f["state"], PENDING_SCHEMA)
-    released = VersionedTable(spark, f["output"], RELEASE_SCHEMA)
-    run_aligned_merge(table_stream(spark, tables_dir, "sequenced_feeds", None), state, released, f["checkpoint"], 8)
-    return released.read_all()
-
-
 # Running app and interface counters per day.
 
 COUNTER_SCHEMA = T.StructType([T.StructField("dt", T.DateType()), T.StructField("type", T.StringType()),

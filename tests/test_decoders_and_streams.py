@@ -13,9 +13,10 @@ from collections import Counter
 
 import pytest
 
+from brute_force import plain_merge
 from larkspur.operators.logs import LOG_TYPE_LABELS, TRACE_LEVELS
 from larkspur.plans import calculations, changes, extensions, features, logs
-from larkspur.streaming import counts, ordered, pipes
+from larkspur.streaming import aligned, counts, ordered, pipes
 
 
 def _table(spark, folder, name):
@@ -115,31 +116,11 @@ def test_state_query_matches_python(spark, sf01):
     assert got == want
 
 
-def _release_brute_force(rows, n_sources):
-    last, buffers, out = {}, {}, []
-    for seq, k, v, amount in sorted(rows):
-        buffers.setdefault(k, []).append((seq, v, amount))
-        last[k] = v
-        if len(last) == n_sources and all(buffers[s] for s in last):
-            f = min(last.values())
-            by_v = {}
-            for s in sorted(buffers):
-                for item in [x for x in buffers[s] if x[1] <= f]:
-                    cur = by_v.setdefault(item[1], {}).get(s)
-                    if cur is None or item[0] > cur[0]:
-                        by_v[item[1]][s] = item
-                buffers[s] = [x for x in buffers[s] if x[1] > f]
-            for v in sorted(by_v):
-                out.append((seq, v, tuple((s, by_v[v][s][2]) for s in sorted(by_v[v]))))
-    return out
-
-
 def test_stream_aligned_merge_matches_python(spark, sf01):
-    rows = [(r["seq"], r["k"], r["v"], r["amount"]) for r in _table(spark, sf01, "sequenced_feeds").collect()]
-    want = Counter(_release_brute_force(rows, 8))
+    rows = [tuple(r) for r in _table(spark, sf01, "sequenced_feeds").select("k", "seq", "v", "amount").collect()]
     got = Counter((r["release_seq"], r["v"], tuple((s["k"], s["amount"]) for s in r["sources"]))
-                  for r in ordered.stream_aligned_merge_job(spark, sf01).collect())
-    assert got == want
+                  for r in aligned.stream_aligned_merge_job(spark, sf01).collect())
+    assert got == plain_merge(rows, 8)
 
 
 def test_formula_math_matches_python(spark, sf01):

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from brute_force import plain_merge
 from larkspur.operators.ordering import keyed_runs
 from larkspur.sources.keyvalue import TableKeyValueStore
-from larkspur.streaming import counts, ordered, pipes
-from larkspur.streaming.common import VersionedTable, folder_stream
+from larkspur.streaming import aligned, counts, ordered, pipes
+from larkspur.streaming.common import InOrder, VersionedTable, folder_stream
 
 
 def _split_into_files(df, folder, order, parts, prefix="part"):
@@ -37,15 +40,16 @@ def _stream(spark, src, schema, max_files=1):
 
 def test_keyed_runs_over_batches_and_restart(spark, sf01):
     feeds = spark.read.parquet(os.path.join(sf01, "sequenced_feeds.parquet")).select("seq", "k", "v", "amount")
-    root, src = _stage(spark, feeds.where(F.col("seq") < 1000), "seq")
+    root, src = _stage(spark, feeds.where("seq < 500 or seq between 1000 and 1599"), "seq")
     state = VersionedTable(spark, os.path.join(root, "state"), ordered.RUN_SCHEMA)
     closed = VersionedTable(spark, os.path.join(root, "closed"), ordered.RUN_SCHEMA)
     ckpt = os.path.join(root, "ckpt")
-    ordered.run_keyed_runs(_stream(spark, src, feeds.schema), state, closed, ckpt)
-    # More input arrives and the stream restarts from its checkpoint.
-    _split_into_files(feeds.where(F.col("seq") >= 1000), src, "seq", 2, "late")
-    ordered.run_keyed_runs(_stream(spark, src, feeds.schema), state, closed, ckpt)
-    got = Counter(tuple(r) for r in ordered.flushed_runs(state, closed).select("k", "first_seq", "v", "last_seq", "n_rows", "amount").collect())
+    waiting = InOrder(spark, os.path.join(root, "waiting"), ordered.FEED_SCHEMA)
+    ordered.run_keyed_runs(_stream(spark, src, feeds.schema), state, closed, waiting, ckpt)
+    # Files with earlier rows land late, and the stream restarts from its checkpoint.
+    _split_into_files(feeds.where("seq between 500 and 999 or seq >= 1600"), src, "seq", 2, "late")
+    ordered.run_keyed_runs(_stream(spark, src, feeds.schema), state, closed, waiting, ckpt)
+    got = Counter(tuple(r) for r in ordered.flushed_runs(state, closed, waiting).select("k", "first_seq", "v", "last_seq", "n_rows", "amount").collect())
     want = Counter(tuple(r) for r in keyed_runs(feeds, "k", "seq", "v", "amount").select(
         "k", "first_seq", "v", "last_seq", "n_rows", "amount").collect())
     assert got == want
@@ -80,15 +84,40 @@ def test_replica_over_batches_equals_batch_replay(spark, sf01):
     assert got == want
 
 
-def test_aligned_merge_stream_batches_equal_one_batch(spark, sf01):
+def _released(frame):
+    return Counter((r["release_seq"], r["v"], tuple(tuple(s) for s in r["sources"])) for r in frame.collect())
+
+
+@pytest.mark.parametrize("width", [7, 64, 1 << 20])
+def test_aligned_merge_in_ranges_equals_one_pass(spark, width):
+    for seed in range(3):
+        pick, reach = random.Random(seed), [0] * 4
+        rows = []
+        for seq in range(400):
+            k = pick.choice([0, 0, 0, 1, 1, 2, 3]) if seq < 200 or seed else pick.randrange(3)  # with seed 0, one source falls silent
+            reach[k] += pick.choice([0, 0, 0, 1, 2]) + max(0, max(reach) - reach[k] - 20)
+            rows.append((f"feed-{k}", seq, max(0, reach[k] - pick.choice([0] * 20 + [3, 9])), pick.choice([None, seq])))
+        frame = spark.createDataFrame(rows, aligned.FEED_SCHEMA)
+        state, found = spark.createDataFrame([], aligned.PENDING_SCHEMA), Counter()
+        for low, high in ((0, 150), (150, 150), (150, 400)):
+            released, state = aligned.merge_step(state, frame.where(F.col("seq").between(low, high - 1)), 4, width)
+            found += _released(released)
+            state = state.checkpoint()
+        assert found == plain_merge(rows, 4)
+
+
+def test_aligned_merge_over_batches_and_restart(spark, sf01):
     feeds = spark.read.parquet(os.path.join(sf01, "sequenced_feeds.parquet")).select("seq", "ts", "k", "v", "amount")
-    whole = ordered.replay_merge(feeds.select(F.lit("row").alias("kind"), "k", "seq", "v", "amount").toPandas(), 8)
-    want = Counter((int(r.release_seq), int(r.v), r.sources_json) for r in whole[whole.kind == "release"].itertuples())
-    root, src = _stage(spark, feeds, "seq", 6)
-    state = VersionedTable(spark, os.path.join(root, "state"), ordered.PENDING_SCHEMA)
-    released = VersionedTable(spark, os.path.join(root, "out"), ordered.RELEASE_SCHEMA)
-    ordered.run_aligned_merge(_stream(spark, src, feeds.schema), state, released, os.path.join(root, "ckpt"), 8)
-    import json
-    got = Counter((r["release_seq"], r["v"], json.dumps([{"k": s["k"], "amount": s["amount"]} for s in r["sources"]]))
-                  for r in released.read_all().collect())
-    assert got == want
+    root, src = _stage(spark, feeds.where("seq < 700 or seq >= 1400"), "seq", 3)
+    state = VersionedTable(spark, os.path.join(root, "state"), aligned.PENDING_SCHEMA)
+    released = VersionedTable(spark, os.path.join(root, "out"), aligned.RELEASE_SCHEMA)
+    waiting = InOrder(spark, os.path.join(root, "waiting"), aligned.FEED_SCHEMA)
+    want = plain_merge([tuple(r) for r in feeds.select("k", "seq", "v", "amount").collect()], 8)
+
+    def run():
+        aligned.run_aligned_merge(_stream(spark, src, feeds.schema), state, released, waiting, os.path.join(root, "ckpt"), 8, 500)
+        return _released(released.read_all())
+
+    assert run() == Counter({r: n for r, n in want.items() if r[0] < 700})  # later rows wait for the missing ones
+    _split_into_files(feeds.where("seq >= 700 and seq < 1400"), src, "seq", 2, "late")
+    assert run() == want == _released(aligned.all_released(state, released, waiting, 8))
