@@ -40,17 +40,6 @@ def explode_change_rows(events: DataFrame) -> DataFrame:
                     after.alias("after"), first.alias("member_id"))
 
 
-def values_at_path(col: Column, path: Sequence[str]) -> Column:
-    """All values found along ``path`` through nested arrays of structs, flattened."""
-    cur = col
-    for i, step in enumerate(path):
-        if i == 0:
-            cur = F.transform(cur, lambda x, s=step: x[s])
-        else:
-            cur = F.flatten(F.transform(cur, lambda x, s=step: x[s]))
-    return cur
-
-
 def rows_to_cells(df: DataFrame, row_key: str, families: Mapping[str, Sequence[str]],
                   rendered: Mapping[str, Column] | None = None) -> DataFrame:
     """Wide-column cells (row_key, family, qualifier, value) for every non-null spec column.

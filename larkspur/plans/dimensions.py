@@ -199,16 +199,13 @@ def sync_product_dimension_over_jdbc(spark: SparkSession, url: str, source_table
                                      staging_path: str, partitions: int = 8,
                                      bounds: tuple[str, str] = ("2015-07-01", "2016-10-01"),
                                      properties: dict | None = None) -> DataFrame:
-    """Read the source table over JDBC in parallel date ranges, merge whole rows into the target
-    table, stage the result, then truncate the target and reload it in batches."""
-    from larkspur.sources.jdbc import read_jdbc_ranges, truncate_and_reload
-    from larkspur.sources.jdbc import read_jdbc_query
+    """Read source and target over JDBC in parallel ranges, merge whole rows, stage the result and reload the target with it."""
+    from larkspur.sources.jdbc import read_jdbc_by_id, read_jdbc_ranges, reload_table
     source = read_jdbc_ranges(spark, url, source_table, "feed_dt", bounds[0], bounds[1], partitions, properties)
-    target = read_jdbc_query(spark, url, f"SELECT * FROM {target_table}", properties)
+    target = read_jdbc_by_id(spark, url, target_table, "dw_id", partitions, properties)
     merged = sync_product_rows(source, target)
-    merged.write.mode("overwrite").parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
-    truncate_and_reload(staged, url, target_table, properties=properties)
-    return read_jdbc_query(spark, url, f"SELECT * FROM {target_table}", properties).select(
+    merged.select(*target.columns).write.mode("overwrite").parquet(staging_path)
+    reload_table(spark.read.parquet(staging_path), url, target_table, properties=properties)
+    return read_jdbc_by_id(spark, url, target_table, "dw_id", partitions, properties).select(
         F.col("dw_id").cast("long"), "dw_src_id", F.col("dw_first_dt").cast("date"),
         F.col("dw_latest_dt").cast("date"), "barcode", *PRODUCT_ATTRS)
