@@ -1,7 +1,7 @@
 """Change-log replay: naming row events by table-map events, and applying them to a snapshot.
 
-Both steps avoid grouping a whole table's events in one task. Table names are filled forward
-in fixed-width blocks of the event sequence, with a small per-block carry. The replay counts,
+Both steps avoid grouping a whole table's events in one task. Row events are joined to the few
+intervals in which a table id has one meaning. The replay counts,
 per row image, the inserts after its last delete with two distributive aggregations and a join.
 """
 
@@ -12,45 +12,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larkspur.operators.ordering import DEFAULT_BLOCK_WIDTH
+from larkspur.operators.ordering import keyed_runs
 
 ROW_EVENTS = ("WRITE_ROWS", "UPDATE_ROWS", "DELETE_ROWS")
 
 
-def asof_fill(df: DataFrame, key: str, seq: str, is_source, values: Sequence[str],
-              block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
-    """For every row, ``values`` of the latest earlier source row (``is_source``) with the same key.
+def table_names(events: DataFrame) -> DataFrame:
+    """``(table_id, from_seq, to_seq, db_name, table_name)``: from which event to which an id has meant a table.
 
-    Adds ``_asof`` (a struct of ``values``, or null when there is none).
+    Events that only repeat an id's table are folded into one interval, so there are about as many rows as tables.
     """
-    b = df.withColumn("_blk", F.floor(F.col(seq) / F.lit(block_width)).cast("long")).withColumn("_src", is_source)
-    packed = F.when(F.col("_src"), F.struct(*[F.col(v) for v in values]))
-    before = Window.partitionBy(key, "_blk").orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
-    local = b.withColumn("_local", F.last(packed, ignorenulls=True).over(before))
-    last_in_blk = (b.where("_src").groupBy(key, "_blk")
-                   .agg(F.max_by(F.struct(*[F.col(v) for v in values]), F.col(seq)).alias("_last")))
-    blocks = b.select(key, "_blk").distinct().join(last_in_blk, [key, "_blk"], "left")
-    prior = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = blocks.select(key, "_blk", F.last("_last", ignorenulls=True).over(prior).alias("_carry"))
-    out = local.join(carry, [key, "_blk"], "left")
-    return out.withColumn("_asof", F.coalesce("_local", "_carry")).drop("_blk", "_src", "_local", "_carry")
+    maps = events.where((F.col("event_type") == "TABLE_MAP") & F.col("table_id").isNotNull()).select(
+        "table_id", "seq", F.struct("db_name", "table_name").alias("name"), F.lit(0).alias("n"))
+    runs = keyed_runs(maps, "table_id", "seq", "name", "n")
+    after = F.lead("first_seq").over(Window.partitionBy("table_id").orderBy("first_seq"))
+    return runs.select(F.col("table_id").alias("_id"), F.col("first_seq").alias("from_seq"), after.alias("to_seq"), "name.db_name", "name.table_name")
 
 
 def resolve_change_tables(events: DataFrame, table_name: str | None = None, db_name: str | None = None) -> DataFrame:
     """Row events with the db and table of the latest earlier TABLE_MAP event of their table_id.
 
-    Other event types are dropped; with ``table_name`` / ``db_name`` only that table's events stay.
+    Other event types are dropped; with ``table_name`` / ``db_name`` only that table's events stay. The row images aren't
+    shuffled as long as the table of names is small enough for Spark to broadcast.
     """
-    filled = asof_fill(events.where(F.col("table_id").isNotNull()), "table_id", "seq",
-                       F.col("event_type") == "TABLE_MAP", ["db_name", "table_name"])
-    rows = filled.where(F.col("event_type").isin(*ROW_EVENTS)).select(
-        "seq", "ts", "event_type", "table_id", F.col("_asof.db_name").alias("db_name"),
-        F.col("_asof.table_name").alias("table_name"), "rows")
-    if table_name is not None:
-        rows = rows.where(F.col("table_name") == table_name)
-    if db_name is not None:
-        rows = rows.where(F.col("db_name") == db_name)
-    return rows
+    names = table_names(events)
+    rows = events.where(F.col("event_type").isin(*ROW_EVENTS) & F.col("table_id").isNotNull()).select("seq", "ts", "event_type", "table_id", "rows")
+    wanted = [F.col(c) == v for c, v in (("table_name", table_name), ("db_name", db_name)) if v is not None]
+    for condition in wanted:
+        names = names.where(condition)
+    valid = (F.col("table_id") == F.col("_id")) & (F.col("seq") > F.col("from_seq")) & (F.col("to_seq").isNull() | (F.col("seq") < F.col("to_seq")))
+    return rows.join(names, valid, "inner" if wanted else "left").select("seq", "ts", "event_type", "table_id", "db_name", "table_name", "rows")
 
 
 def change_ops(events: DataFrame) -> DataFrame:

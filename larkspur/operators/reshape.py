@@ -68,11 +68,10 @@ def long_series(df: DataFrame, x: str, series_map: str) -> DataFrame:
 def aligned_series(long: DataFrame, x: str = "x", series: str = "series", y: str = "y") -> DataFrame:
     """One row per series with the shared sorted categories and ys aligned to them.
 
-    The categories are the distinct x values (one small aggregate shipped as a literal); each
+    The categories are the distinct x values, found by a subquery; each
     series collects its (x, y) pairs, bounded by the number of categories.
     """
-    cats = [r[0] for r in long.select(x).distinct().orderBy(x).collect()]
-    cat_arr = F.array(*[F.lit(c) for c in cats]) if cats else F.array().cast("array<string>")
     per = long.groupBy(series).agg(F.map_from_entries(F.collect_list(F.struct(x, y))).alias("_m"))
-    return per.select(F.col(series).alias("series"), cat_arr.alias("categories"),
-                      F.transform(cat_arr, lambda c: F.try_element_at(F.col("_m"), c)).alias("ys"))
+    per = per.withColumn("categories", long.select(F.array_sort(F.collect_set(x))).scalar())
+    return per.select(F.col(series).alias("series"), "categories",
+                      F.transform("categories", lambda c: F.try_element_at(F.col("_m"), c)).alias("ys"))

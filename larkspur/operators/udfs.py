@@ -1,9 +1,9 @@
 """User functions as steps: scalar (one or several outputs), flat-map and grouped folds.
 
 All run as Arrow-batched pandas functions. A fold is given as (zero, step, merge, finish): each
-task folds its rows per key into partial states, the partials are shuffled by key, merged and
-finished. So a key holding a large share of the rows is folded in parallel, and only one partial
-per task and key crosses the shuffle.
+task sorts its rows by key and folds them key by key into partial states, the partials are shuffled by key, merged and
+finished. So a key holding a large share of the rows is folded in parallel, only one partial
+per task and key crosses the shuffle, and a task holds one state at a time however many keys it has.
 """
 
 from __future__ import annotations
@@ -54,13 +54,19 @@ def fold_groups(df: DataFrame, keys: Sequence[str], zero: Callable[[], object],
     partial_schema = T.StructType(key_fields + [T.StructField("_state", T.StringType())])
 
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        states: dict[tuple, object] = {}
+        key, state = None, None
         for pdf in batches:
+            done = []
             for row in pdf.to_dict("records"):
                 k = tuple(row[c] for c in keys)
-                states[k] = step(states[k] if k in states else zero(), row)
-        if states:
-            yield pd.DataFrame([[*k, json.dumps(s)] for k, s in states.items()], columns=[*keys, "_state"])
+                if k != key:
+                    if key is not None:
+                        done.append([*key, json.dumps(state)])
+                    key, state = k, zero()
+                state = step(state, row)
+            yield pd.DataFrame(done, columns=[*keys, "_state"])
+        if key is not None:
+            yield pd.DataFrame([[*key, json.dumps(state)]], columns=[*keys, "_state"])
 
     def combine(pdf: pd.DataFrame) -> pd.DataFrame:
         acc = zero()
@@ -70,4 +76,4 @@ def fold_groups(df: DataFrame, keys: Sequence[str], zero: Callable[[], object],
         first = pdf.iloc[0]
         return pd.DataFrame([{**{k: first[k] for k in keys}, **out}])[[f.name for f in schema.fields]]
 
-    return df.mapInPandas(partials, partial_schema).groupBy(*keys).applyInPandas(combine, schema)
+    return df.sortWithinPartitions(*keys).mapInPandas(partials, partial_schema).groupBy(*keys).applyInPandas(combine, schema)

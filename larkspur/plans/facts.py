@@ -8,6 +8,7 @@ show roles and its event.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from larkspur.plans import dimensions
 from larkspur.plans.orders import OPTIONAL_IDS, REQUIRED, latest_events
 from larkspur.workspace import read_table, work_dir
 
+log = logging.getLogger(__name__)
+
 
 def write_partitioned(df: DataFrame, path: str, partition: str = "p_dw_dt") -> DataFrame:
     """Write ``df`` with one folder per partition value, replacing only the partitions present,
@@ -62,13 +65,17 @@ def _job_path(spark: SparkSession, name: str) -> str:
 
 
 def load_order_facts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    facts, _ = land_order_facts(read_table(spark, tables_dir, "order_items"))
-    return write_partitioned(facts, _job_path(spark, "f_order"))
+    facts, rejected = land_order_facts(read_table(spark, tables_dir, "order_items"))
+    landed = write_partitioned(facts, _job_path(spark, "f_order"))
+    log.info("order facts: %s", rejected.get)
+    return landed
 
 
 def load_inventory_facts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    facts, _ = land_inventory_facts(read_table(spark, tables_dir, "stock_snapshots"))
-    return write_partitioned(facts, _job_path(spark, "f_inventory"))
+    facts, rejected = land_inventory_facts(read_table(spark, tables_dir, "stock_snapshots"))
+    landed = write_partitioned(facts, _job_path(spark, "f_inventory"))
+    log.info("inventory facts: %s", rejected.get)
+    return landed
 
 
 def load_promotion_facts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

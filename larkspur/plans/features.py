@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from larkspur.plans.calendar import SHOP_CALENDAR, Calendar, CalendarSpec, build_calendar, pay_date_range
 from larkspur.plans.orders import item_measures
-from larkspur.workspace import work_dir
+from larkspur.workspace import read_table, work_dir
 
 # A calendar's (day, cut, position) table is broadcast when it has at most this many rows.
 CALENDAR_BROADCAST_ROWS = 2_000_000
@@ -147,7 +147,7 @@ def _daily_user_totals(measures: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_n_orders"), *[F.sum(m).alias(m) for m in TOTALS])
 
 
-def user_window_table(order_items: DataFrame, promotions: DataFrame, cal: Calendar | None = None,
+def user_window_table(order_items: DataFrame, promotions: DataFrame | None = None, cal: Calendar | None = None,
                       include_label: bool = False) -> DataFrame:
     """Every clean user x cut x window, with activity, exact distinct orders and measure sums."""
     cal = cal or shop_calendar(order_items)
@@ -157,7 +157,7 @@ def user_window_table(order_items: DataFrame, promotions: DataFrame, cal: Calend
     return explode_windows(totals, cal, ["user_id"], names, include_label=include_label)
 
 
-def customer_window_spend(order_items: DataFrame, promotions: DataFrame, cal: Calendar | None = None) -> DataFrame:
+def customer_window_spend(order_items: DataFrame, promotions: DataFrame | None = None, cal: Calendar | None = None) -> DataFrame:
     """Per customer, cut and look-back: label, activity, distinct orders and revenue."""
     t = user_window_table(order_items, promotions, cal)
     return t.select(
@@ -243,11 +243,13 @@ def range_join(items: DataFrame, cal: Calendar) -> DataFrame:
     day, so no non-equi join is planned.
     """
     spark = items.sparkSession
+    days = [r[0] for r in cal.day_rows()]
+    items = items.where(F.col("pay_dt").between(F.lit(min(days)), F.lit(max(days)))) if days else items
     joined = items.join(_days(spark, cal), "pay_dt").join(_windows(spark, cal), ["_cut", "_pos"])
     return joined.select("user_id", "pay_dt", "barcode", "order_id", "ds_kind", "anchor_dt", "window", "lookback")
 
 
-def training_vectors(order_items: DataFrame, promotions: DataFrame, cal: Calendar | None = None) -> DataFrame:
+def training_vectors(order_items: DataFrame, promotions: DataFrame | None = None, cal: Calendar | None = None) -> DataFrame:
     """One row per (user, ds_kind, anchor_dt): the label as a double and the feature array.
 
     The features are (active, order_cnt, revenue) for each look-back in ascending order; a cut
@@ -275,7 +277,7 @@ def training_vectors(order_items: DataFrame, promotions: DataFrame, cal: Calenda
                                              F.array(*feats).alias("features_array"))
 
 
-def assemble_vectors(order_items: DataFrame, promotions: DataFrame, cal: Calendar | None = None) -> DataFrame:
+def assemble_vectors(order_items: DataFrame, promotions: DataFrame | None = None, cal: Calendar | None = None) -> DataFrame:
     """Training rows with a dense ``features`` vector, and the vector read back as an array."""
     from pyspark.ml.functions import array_to_vector, vector_to_array
     rows = training_vectors(order_items, promotions, cal)
@@ -283,7 +285,7 @@ def assemble_vectors(order_items: DataFrame, promotions: DataFrame, cal: Calenda
     return vec.withColumn("features_array", vector_to_array("features"))
 
 
-def train_purchase_classifier(order_items: DataFrame, promotions: DataFrame, cal: Calendar | None = None,
+def train_purchase_classifier(order_items: DataFrame, promotions: DataFrame | None = None, cal: Calendar | None = None,
                               num_trees: int = 10, seed: int = 7) -> DataFrame:
     """Fit a random forest on the train records and score the test records.
 
@@ -309,13 +311,16 @@ def train_purchase_classifier(order_items: DataFrame, promotions: DataFrame, cal
 
 # Jobs over a folder of shop tables.
 
-def _shop(spark: SparkSession, tables_dir: str):
-    from larkspur.workspace import read_table
-    return read_table(spark, tables_dir, "order_items"), read_table(spark, tables_dir, "promotions")
+def _items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "order_items")
+
+
+def _shop(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    return _items(spark, tables_dir), read_table(spark, tables_dir, "promotions")
 
 
 def customer_window_spend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return customer_window_spend(*_shop(spark, tables_dir))
+    return customer_window_spend(_items(spark, tables_dir))
 
 
 def window_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -324,17 +329,16 @@ def window_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def window_features_multi_day_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same features over pre-sale items, whose orders can be paid over several days."""
-    from larkspur.workspace import read_table
     return window_features(read_table(spark, tables_dir, "presale_items"), read_table(spark, tables_dir, "promotions"),
                            build_calendar(SHOP_CALENDAR))
 
 
 def window_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return window_labels(_shop(spark, tables_dir)[0])
+    return window_labels(_items(spark, tables_dir))
 
 
 def window_calendar_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return window_calendar(_shop(spark, tables_dir)[0])
+    return window_calendar(_items(spark, tables_dir))
 
 
 # Barcodes whose per-product features the shop tracks.
@@ -347,21 +351,20 @@ def window_product_features_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 def window_group_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from larkspur.plans.dimensions import model_product_table
-    from larkspur.workspace import read_table
     groups = model_product_table(read_table(spark, tables_dir, "product_feed"))
     return window_group_features(*_shop(spark, tables_dir), groups)
 
 
 def range_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from larkspur.plans.orders import clean_items
-    oi, _ = _shop(spark, tables_dir)
+    oi = _items(spark, tables_dir)
     return range_join(clean_items(oi), shop_calendar(oi))
 
 
 def assemble_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return assemble_vectors(*_shop(spark, tables_dir)).select("user_id", "ds_kind", "anchor_dt", "label",
+    return assemble_vectors(_items(spark, tables_dir)).select("user_id", "ds_kind", "anchor_dt", "label",
                                                               "features_array")
 
 
 def train_purchase_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return train_purchase_classifier(*_shop(spark, tables_dir))
+    return train_purchase_classifier(_items(spark, tables_dir))

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.operators import logs
 from larkspur.operators.cleaning import require_columns
-from larkspur.workspace import read_table
+from larkspur.workspace import read_table, work_dir
+
+log = logging.getLogger(__name__)
 
 
 def parse_reading_logs(reading_logs: DataFrame):
@@ -19,7 +23,12 @@ def parse_reading_logs(reading_logs: DataFrame):
 
 
 def parse_reading_logs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_reading_logs(read_table(spark, tables_dir, "reading_logs"))[0]
+    """Store the parsed lines and log how many were skipped."""
+    kept, skipped = parse_reading_logs(read_table(spark, tables_dir, "reading_logs"))
+    path = f"{work_dir(spark, 'reading-logs')}/lines"
+    kept.write.parquet(path)
+    log.info("reading logs: %s", skipped.get)
+    return spark.read.parquet(path)
 
 
 def inflate_payloads_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from larkspur.operators.aggregates import last_wins
 from larkspur.operators.cleaning import blank_to_null, is_present
+from larkspur.operators.joins import optional_join
 
 LEAF_KEY = ["user_id", "pay_dt", "barcode", "order_id"]
 REQUIRED = ["pay_dt", "user_id", "order_id", "barcode"]
@@ -43,14 +44,17 @@ def latest_events(promotions: DataFrame) -> DataFrame:
                      ["event_id"], ["create_dt", "event_name"])
 
 
-def item_measures(order_items: DataFrame, promotions: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def item_measures(order_items: DataFrame, promotions: DataFrame | None = None, keep: list[str] | None = None) -> DataFrame:
     """Clean leaf items with revenue, base revenue, discount and the coupon and event flags.
 
-    ``keep`` names extra order_items columns to carry along (for example show_id).
+    ``keep`` names extra order_items columns to carry along (for example show_id). Without ``promotions`` the event flags are 0.
     """
     items = clean_items(order_items)
-    events = latest_events(promotions).select(F.col("event_id").alias("_eid"), F.col("type_name").alias("_etype"))
-    items = items.withColumn("_eid", blank_to_null("event_id")).join(events, "_eid", "left")
+    if promotions is None:
+        items = items.withColumn("_etype", F.lit(None).cast("string"))
+    else:
+        events = latest_events(promotions).select(F.col("event_id").alias("_event"), F.col("type_name").alias("_etype"))
+        items = optional_join(items.withColumn("_eid", blank_to_null("event_id")), events, "_eid", "_event", "order_id")
     revenue = F.col("quantity") * F.col("price")
     extra = [F.col(c) for c in (keep or [])]
     return items.select(

@@ -67,9 +67,9 @@ def stream_state_query_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_reading_time(logs: DataFrame) -> DataFrame:
-    """Running total duration per (UTC+8 day, user) of the parsable reading-log lines."""
+    """Running total duration per (UTC+8 day, user) of the parsable reading-log lines, exact beyond 64 bits."""
     parsed = parse_reading_lines(logs).where("_ok")
-    return parsed.groupBy("dt", "user_id").agg(F.sum("duration").alias("total_duration"))
+    return parsed.groupBy("dt", "user_id").agg(F.sum(F.col("duration").cast("decimal(19,0)")).alias("total_duration"))
 
 
 READING_KEY_PREFIX = "qd-readtime"
@@ -87,10 +87,10 @@ def run_daily_reading_time(logs: DataFrame, store: TableKeyValueStore, checkpoin
 
 
 def read_reading_totals(store: TableKeyValueStore) -> DataFrame:
-    """Totals read back from the store; the key is ``qd-readtime.<yyyy-MM-dd>.<user_id>``."""
+    """Totals read back from the store; the key is ``qd-readtime.<yyyy-MM-dd>.<user_id>``. One that doesn't fit 64 bits is null."""
     parts = F.split(F.col("key"), r"\.", 3)
     return store.read().select(F.to_date(parts[1]).alias("dt"), parts[2].alias("user_id"),
-                               F.col("value").cast("long").alias("total_duration"))
+                               F.col("value").try_cast("long").alias("total_duration"))
 
 
 def stream_daily_reading_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:

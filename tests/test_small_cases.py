@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from larkspur.operators import changes, joins, ordering, reshape, trees
 from larkspur.functions import dates, formulas
@@ -168,13 +169,30 @@ def test_running_count_across_blocks(spark):
         assert got[i] == seen[k]
 
 
-def test_asof_fill_across_blocks(spark):
-    rows = [(0, 1, "TABLE_MAP", "t1"), (1, 1, "WRITE_ROWS", None), (5, 2, "WRITE_ROWS", None), (6, 1, "TABLE_MAP", "t2"),
-            (9, 1, "WRITE_ROWS", None), (12, 2, "TABLE_MAP", "u"), (13, 2, "DELETE_ROWS", None)]
-    df = spark.createDataFrame(rows, "seq long, table_id long, event_type string, table_name string")
-    got = {r["seq"]: (r["_asof"]["table_name"] if r["_asof"] else None)
-           for r in changes.asof_fill(df, "table_id", "seq", F.col("event_type") == "TABLE_MAP", ["table_name"], 4).collect()}
-    assert (got[1], got[5], got[9], got[13]) == ("t1", None, "t2", "u")
+def test_row_events_get_the_table_their_id_had(spark):
+    rows = [(1, "WRITE_ROWS", 7, None, None), (2, "TABLE_MAP", 7, "shop", "a"), (3, "WRITE_ROWS", 7, None, None), (4, "TABLE_MAP", 7, "shop", "a"),
+            (5, "TABLE_MAP", 8, "shop", "a"), (6, "UPDATE_ROWS", 8, None, None), (7, "TABLE_MAP", 7, "crm", "b"), (8, "DELETE_ROWS", 7, None, None),
+            (9, "TABLE_MAP", 7, "shop", "a"), (10, "WRITE_ROWS", 7, None, None), (11, "XID", None, None, None)]
+    events = spark.createDataFrame(rows, "seq long, event_type string, table_id long, db_name string, table_name string").withColumns(
+        {"ts": F.lit(None).cast("timestamp"), "rows": F.array()})
+    found = {r["seq"]: (r["db_name"], r["table_name"]) for r in changes.resolve_change_tables(events).collect()}
+    assert found == {1: (None, None), 3: ("shop", "a"), 6: ("shop", "a"), 8: ("crm", "b"), 10: ("shop", "a")}
+    assert {r["seq"] for r in changes.resolve_change_tables(events, "a", "shop").collect()} == {3, 6, 10}
+
+
+def test_reading_time_beyond_64_bits(spark):
+    from larkspur.streaming.counts import daily_reading_time
+    line = "x|INFO|readingTime=1472700000000&userId=1&logTime=9223372036854775807|reader-1"
+    logs = spark.createDataFrame([(1, None, line), (2, None, line)], "offset long, ts timestamp, line string")
+    assert [int(r["total_duration"]) for r in daily_reading_time(logs).collect()] == [2 * 9223372036854775807]
+
+
+def test_folds_keep_one_key_at_a_time(spark):
+    from larkspur.operators.udfs import fold_groups
+    rows = spark.range(3000).select((F.col("id") % 700).alias("k"), F.col("id").alias("v")).repartition(5)
+    found = fold_groups(rows, ["k"], lambda: 0, lambda a, r: a + r["v"], lambda a, b: a + b, lambda a: {"total": a},
+                        T.StructType([T.StructField("k", T.LongType()), T.StructField("total", T.LongType())]))
+    assert {r["k"]: r["total"] for r in found.collect()} == {k: sum(range(k, 3000, 700)) for k in range(700)}
 
 
 def test_apply_changes_bag_semantics(spark):
