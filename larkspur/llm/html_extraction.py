@@ -52,7 +52,13 @@ def parse_page(html: str) -> tuple[list[Element], list[tuple[int, int, str]]]:
     supplied as browsers do for paragraphs, list items and table cells, and end tags without a start are ignored.
     """
     elements, pieces, open_ = [Element(-1, "body")], [], [0]
+    names = Counter()  # how many open elements have each tag, so that stray end tags cost no search
     at = block = 0
+
+    def close(depth: int) -> None:
+        names.subtract(elements[e].tag for e in open_[depth:])
+        del open_[depth:]
+
     while at <= len(html):
         token = _TOKEN.search(html, at)
         if text := html[at:token.start() if token else len(html)]:
@@ -65,11 +71,11 @@ def parse_page(html: str) -> tuple[list[Element], list[tuple[int, int, str]]]:
         breaks = tag not in INLINE and tag not in NEVER_TEXT
         block += breaks
         if token[1]:
-            depth = next((d for d in range(len(open_) - 1, 0, -1) if elements[open_[d]].tag == tag), 0)
-            del open_[depth or len(open_):]
+            if names[tag]:
+                close(next(d for d in range(len(open_) - 1, 0, -1) if elements[open_[d]].tag == tag))
             continue
         if breaks:
-            _close_implied(elements, open_, {"p"} | ENDED_BY.get(tag, set()))
+            close(_implied_end(elements, open_, {"p"} | ENDED_BY.get(tag, set())))
         elements.append(Element(open_[-1], tag, *_names(token[3]) if _NAMED.search(token[3]) else ()))
         if tag == "br":
             pieces.append((open_[-1], block, " "))
@@ -78,6 +84,7 @@ def parse_page(html: str) -> tuple[list[Element], list[tuple[int, int, str]]]:
             at = end.start() if end else len(html)
         if tag not in VOID:
             open_.append(len(elements) - 1)
+            names[tag] += 1
     return elements, pieces
 
 
@@ -89,13 +96,16 @@ def _names(attributes: str) -> tuple[tuple[str, ...], bool]:
     return tuple(dict.fromkeys(words)), "data-drop" in found
 
 
-def _close_implied(elements: list[Element], open_: list[int], tags: set[str]) -> None:
+def _implied_end(elements: list[Element], open_: list[int], tags: set[str]) -> int:
+    """From which depth on the open elements end before a new one that ends ``tags``."""
+    end = len(open_)
     for depth in range(len(open_) - 1, 0, -1):
         tag = elements[open_[depth]].tag
         if tag in tags:
-            del open_[depth:]
+            end = depth
         elif tag in _SCOPES:
             break
+    return end
 
 
 def _linked_thirds(elements: list[Element], pieces: list[tuple[int, int, str]]) -> list[int]:

@@ -68,14 +68,14 @@ def fit_languages(labelled: DataFrame, sample_rows: int = 2000, clusters: int =
                   text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Learn centroids from at most about ``sample_rows`` texts, shared evenly among the languages.
 
-    Rows without a language or a letter are left out. Texts are sampled by their hash, so the same table gives the same model.
+    Rows without a language or a letter are left out; if none remain, the model finds every text undetermined. Texts are sampled by their hash, so the same table gives the same model.
     Only the fixed-size count vectors of the sample reach the driver.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(sample_rows).collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel(np.empty(0), np.empty((0, 0)), [], np.empty(0))
     share = F.lit(0.0)
     for lang, size in sizes.items():
         share = F.when(F.col("lang") == lang, sample_rows / len(sizes) / size).otherwise(share)
@@ -89,7 +89,7 @@ def fit_languages(labelled: DataFrame, sample_rows: int = 2000, clusters: int =
 
     sample = rows.where(_uniform(F.xxhash64("text")) < share).mapInArrow(vectors, "lang string, counts binary").orderBy("lang", "counts").collect()
     if not sample:
-        raise ValueError("no labelled text with letters to learn languages from")
+        return LanguageModel(np.empty(0), np.empty((0, 0)), [], np.empty(0))
     counts, langs = np.stack([np.frombuffer(r["counts"], np.float32) for r in sample]), np.array([r["lang"] for r in sample])
     rarity = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 0.1
     points = _unit(np.log1p(counts) * rarity)
@@ -130,7 +130,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, id_col: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = map(ngram_counts, batch.column(1).to_pylist())
-            found = [(UNDETERMINED, 0.0, True) if c is None else shared.value.nearest(c) for c in counts]
+            found = [(UNDETERMINED, 0.0, True) if c is None or not shared.value.languages else shared.value.nearest(c) for c in counts]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.string(), pa.float64(), pa.bool_())))],
                 ["doc_id", "lang", "score", "rejected"])

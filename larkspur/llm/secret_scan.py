@@ -38,6 +38,7 @@ KNOWN_FORMS = (
     SecretForm("hex", "[0-9a-f]+", 0, 24),
 )
 WINDOW = 20
+PIECE = 256
 #: A string counts for the first class whose characters it keeps to. Letters alone are words, so classes ask for a digit.
 #: Small letters joined by symbols are often titles with a date in them, so there a letter must follow a digit twice.
 CANDIDATE_CLASSES = (
@@ -78,8 +79,18 @@ def _spans(text: Column, pattern: str, order: int, kind: str, wanted) -> Column:
 def window_entropy(value: Column, window: int = WINDOW) -> Column:
     """The highest Shannon entropy, in bits, of any ``window`` consecutive characters of a string.
 
+    Long strings are cut into pieces that overlap by a window less one character, so every window is in one piece and the time grows
+    with the length only. A string shorter than the window has entropy 0.
+    """
+    pieces = F.regexp_extract_all(value, F.lit(rf"(?s)(?=(.{{1,{PIECE + window - 1}}})).{{1,{PIECE}}}"), F.lit(1))
+    cut = F.when(F.char_length(value) > PIECE, pieces).otherwise(F.array(value))
+    return F.array_max(F.transform(cut, lambda piece: _piece_entropy(piece, window)))
+
+
+def _piece_entropy(value: Column, window: int) -> Column:
+    """The highest entropy of a piece's windows.
+
     The sum of c * log2(c) over the character counts c of the window changes only by the character that leaves and the one that enters.
-    A string shorter than the window has entropy 0.
     """
     def term(count: Column) -> Column:
         return F.when(count > 0, count * F.log2(F.greatest(count, F.lit(1)))).otherwise(0.0)

@@ -97,14 +97,13 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = 600
     """Learn from at most about ``sample_rows`` labelled documents, half of them toxic where there are enough.
 
     ``labels`` holds ids with 1 for toxic and 0 for ordinary; rows without an id or a label are left out. Ids are sampled by
-    hash, so the same tables give the same model. Without labels of both kinds, every text gets the share of toxic labels.
+    hash, so the same tables give the same model. Without labels of both kinds, every text gets the share of toxic labels,
+    or 0 if there are no labels at all.
     """
     known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1)).select(
         F.col(id_col).alias("of"), F.col(label_col).cast("int").alias("toxic"))
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    if not sizes:
-        raise ValueError("no labels to learn toxicity from")
-    if len(sizes) == 1:
+    if len(sizes) < 2:
         return ToxicityModel(b" ", b" ", 20.0 if 1 in sizes else -20.0)
     share = {k: min(1.0, sample_rows / 2 / n) for k, n in sizes.items()}
     place = F.pmod(F.xxhash64("of"), F.lit(1_000_003)) / 1_000_003.0
@@ -114,6 +113,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = 600
 
     model = ToxicityModel(*_dictionaries(sample))
     measured = _measure(sample.select("toxic", "text"), model, "toxic int", THRESHOLDS).collect()
+    if not measured:
+        return ToxicityModel(b" ", b" ", -20.0)
     truth, hits = np.array([r["toxic"] for r in measured]), np.log1p([r["hits"] for r in measured])
     weight = np.array([1 / share[t] for t in truth.tolist()])
     curves = [_logistic(hits[:, i], truth, weight) for i in range(len(THRESHOLDS))]
