@@ -111,7 +111,9 @@ def repeated_spans(documents: DataFrame, length: int = 400, id_col: str = "doc_i
 
     contexts = anchors.groupBy("gram", "around").agg(
         F.count("*").alias("copies"), F.min(F.struct("row_id", "row_hash", "at")).alias("sample"))
-    whole = anchors.join(contexts.where("copies > 1").select("gram", "around"), ["gram", "around"]).select(
+    # with an exchange of its own, this side's size is known before the join: it is broadcast if small, else the join splits crowded keys
+    repeated = contexts.where("copies > 1").select("gram", "around").repartition("around")
+    whole = anchors.join(repeated, ["gram", "around"]).select(
         "row_id", "row_hash", (F.col("at") - F.col("left")).alias("start"), (F.col("at") + F.col("right")).alias("end"),
         F.col("gram").alias("repeat"))
 
