@@ -7,9 +7,6 @@ document is kept with a probability that follows from how its cell's raked weigh
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from larkspur.workspace import checkpoint_root
@@ -21,16 +18,28 @@ BROADCAST_CELLS = 100_000
 
 
 def topic_of(text: Column) -> Column:
-    """A coarse topic from signs that a text holds: code, tables, links or addresses, license notices; else plain prose."""
-    def holds(*signs: str) -> Column:
-        return reduce(or_, (F.contains(text, F.lit(sign)) for sign in signs))
+    """A coarse topic from what a text mostly consists of: code, figures, links or addresses, license notices; else plain prose."""
+    length = F.char_length(text)
+
+    def share(characters: str) -> Column:
+        return 1 - F.char_length(F.translate(text, characters, "")) / length
+
+    return (F.when(F.coalesce(text, F.lit("")) == "", "empty").when(share("{}[]();=<>|#$%&*") > 0.04, "code").when(share("0123456789") > 0.04, "figures")
+            .when(F.contains(text, F.lit("://")) | F.contains(text, F.lit("@")), "links").when(F.contains(text, F.lit("icense")), "notices").otherwise("prose"))
+
 
-    return (F.when(F.coalesce(text, F.lit("")) == "", "empty").when(holds("{", "</", "=="), "code").when(holds(" | ", "\t"), "tables")
-            .when(holds("://", "@"), "links").when(holds("icense", "opyright"), "notices").otherwise("prose"))
+def count_words(text: Column) -> Column:
+    """How many words stand between spaces, tabs and line breaks; runs of them count as one gap."""
+    for gap in "\n\t\r":
+        text = F.replace(text, F.lit(gap), F.lit(" "))
+    text = F.trim(text)
+    # marking every space and taking out marks that a space follows leaves one space of every run
+    single = F.replace(F.replace(text, F.lit(" "), F.lit(" \1")), F.lit("\1 "), F.lit(""))
+    return F.when(text == "", 0).otherwise(F.octet_length(single) - F.octet_length(F.replace(single, F.lit(" \1"), F.lit("\1"))) + 1).cast("long")
 
 
 def count_cells(documents: DataFrame) -> DataFrame:
-    """Tokens (white space characters and one for each text) in every cell of source, language and topic; null values form cells of their own."""
+    """Words in every cell of source, language and topic; null values form cells of their own."""
     return documents.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0")
 
 
@@ -44,6 +53,7 @@ def rake(cells: DataFrame, targets: dict[str, dict[str, float]] | None = None, t
     """
     checkpoint_root(cells.sparkSession)
     targets, temperatures = targets or {}, TEMPERATURES | (temperatures or {})
+    cells = cells.checkpoint()  # the texts are read once
     total = cells.agg(F.sum("tokens")).first()[0]
     out = cells.withColumn("present", F.col("tokens") / F.lit(float(total or 1)))
     for m in MARGINS:
@@ -82,9 +92,7 @@ def mixing_probabilities(documents: DataFrame, share: float = 0.5, targets: dict
     these names are replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    gaps = [F.octet_length(text) - F.octet_length(F.replace(text, F.lit(gap), F.lit(""))) for gap in (" ", "\n", "\t")]
-    words = sum(gaps[1:], gaps[0]) + 1
-    rows = documents.withColumns({"topic": topic_of(F.col(text_col)), "n_tokens": F.when(F.trim(text) == "", 0).otherwise(words).cast("long")})
+    rows = documents.withColumns({"topic": topic_of(F.col(text_col)), "n_tokens": count_words(text)})
     cells = rake(count_cells(rows), targets, temperatures).select(
         *[F.col(m).alias(f"__{m}") for m in MARGINS], (F.col("weight") / F.col("present")).alias("__ratio"))
     if cells.count() <= BROADCAST_CELLS:

@@ -12,6 +12,7 @@ import corpus_pipeline
 from larkspur.llm import html_extraction, language_id, queries, toxicity
 from larkspur.llm.license_scan import find_licenses
 from larkspur.llm.secret_scan import find_secrets, window_entropy
+from larkspur.llm.source_mixing import count_words, topic_of
 from larkspur.workspace import read_table
 from .rows import documents, prose
 
@@ -85,3 +86,10 @@ def test_pipeline_from_documents_to_mix(spark, data_root, tmp_path):
     assert set(texts) == {0, 2, 3} and secret not in texts[2] and passage not in texts[3] and prose(4, 60) in texts[3]
     mixed = corpus_pipeline.run(spark, str(tmp_path))
     assert 0 < mixed.count() <= docs.count() and set(docs.columns) <= set(mixed.columns)
+
+
+def test_words_and_topics_of_mixed_texts(spark):
+    texts = {"def f(a):\n        return a [0]\n": (5, "code"), "  one \t two\r\n\n three ": (3, "prose"), "plain { brace in a long line of ordinary words": (10, "prose"),
+             "in 1999 and 2004 came 31": (6, "figures"), " \n\t ": (0, "prose"), "": (0, "empty"), None: (0, "empty"), "see https://example.org/page for it": (4, "links")}
+    rows = documents(spark, list(texts)).select("doc_id", count_words(F.coalesce("text", F.lit(""))).alias("n"), topic_of(F.col("text")).alias("topic"))
+    assert [(r["n"], r["topic"]) for r in rows.orderBy("doc_id").collect()] == list(texts.values())
