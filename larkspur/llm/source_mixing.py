@@ -19,12 +19,13 @@ BROADCAST_CELLS = 100_000
 
 def topic_of(text: Column) -> Column:
     """A coarse topic from what a text mostly consists of: code, figures, links or addresses, license notices; else plain prose."""
-    length = F.char_length(text)
-
     def share(characters: str) -> Column:
-        return 1 - F.char_length(F.translate(text, characters, "")) / length
+        rest = text
+        for c in characters:  # much faster than one translation of all of them
+            rest = F.replace(rest, F.lit(c), F.lit(""))
+        return 1 - F.octet_length(rest) / F.octet_length(text)
 
-    return (F.when(F.coalesce(text, F.lit("")) == "", "empty").when(share("{}[]();=<>|#$%&*") > 0.04, "code").when(share("0123456789") > 0.04, "figures")
+    return (F.when(F.coalesce(text, F.lit("")) == "", "empty").when(share("{}[]();=<>|") > 0.04, "code").when(share("0123456789") > 0.04, "figures")
             .when(F.contains(text, F.lit("://")) | F.contains(text, F.lit("@")), "links").when(F.contains(text, F.lit("icense")), "notices").otherwise("prose"))
 
 
@@ -34,8 +35,9 @@ def count_words(text: Column) -> Column:
         text = F.replace(text, F.lit(gap), F.lit(" "))
     text = F.trim(text)
     # marking every space and taking out marks that a space follows leaves one space of every run
-    single = F.replace(F.replace(text, F.lit(" "), F.lit(" \1")), F.lit("\1 "), F.lit(""))
-    return F.when(text == "", 0).otherwise(F.octet_length(single) - F.octet_length(F.replace(single, F.lit(" \1"), F.lit("\1"))) + 1).cast("long")
+    marked = F.replace(F.replace(text, F.lit(" "), F.lit(" \1")), F.lit("\1 "), F.lit(""))
+    single = F.when(F.contains(text, F.lit("  ")), F.replace(marked, F.lit(" \1"), F.lit(" "))).otherwise(text)
+    return F.when(text == "", 0).otherwise(F.octet_length(single) - F.octet_length(F.replace(single, F.lit(" "), F.lit(""))) + 1).cast("long")
 
 
 def count_cells(documents: DataFrame) -> DataFrame:
