@@ -81,8 +81,8 @@ def test_languages_of_odd_texts(spark):
     got = [tuple(r)[1:] for r in identify_languages(documents(spark, ODD_TEXTS + ["über die straße", "zqxj vkqz"], lang=3), model).orderBy("doc_id").collect()]
     assert [g[0] == "und" for g in got[:5]] == [True, True, True, False, False]
     assert got[-2][0] == "de" and got[-1][2]
-    with pytest.raises(ValueError):
-        fit_languages(labelled.limit(0))
+    unlearned = identify_languages(labelled, fit_languages(labelled.limit(0)))  # nothing to learn from: all texts stay undetermined
+    assert {r["lang"] for r in unlearned.collect()} == {"und"}
 
 
 def test_toxicity_held_out(spark, tables):
