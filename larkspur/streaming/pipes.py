@@ -1,8 +1,7 @@
-"""Topic-to-topic and topic-to-file streams, and the change-log replica.
+"""Topic-to-topic and topic-to-file streams.
 
-Stateless streams write through Spark's file sink (its commit log gives exactly-once files);
-rejected records are counted with an observed metric and logged per micro-batch. The replica
-carries the table-id map and the replica itself as tables versioned by micro-batch id.
+They write through Spark's file sink (its commit log gives exactly-once files); rejected records
+are counted with an observed metric and logged per micro-batch.
 """
 
 from __future__ import annotations
@@ -14,13 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larkspur.operators import changes
 from larkspur.operators.logs import decode_trace_logs
-from larkspur.plans.changes import MEMBER_COLUMNS
 from larkspur.plans.logs import EVENT_COLUMNS, unwrap_monitor_events
 from larkspur.sources.files import number_lines
 from larkspur.sources.topics import Topic, as_records, publish_stream, read_topic
-from larkspur.streaming.common import VersionedTable, job_folders, run_to_end, table_stream
+from larkspur.streaming.common import job_folders, run_to_end, table_stream
 
 log = logging.getLogger(__name__)
 
@@ -143,64 +140,3 @@ SHIPPED_SCHEMA = T.StructType([T.StructField("topic", T.StringType()), T.StructF
 
 def read_shipped(spark: SparkSession, topic: Topic) -> DataFrame:
     return spark.read.schema(SHIPPED_SCHEMA).parquet(topic.path).select(*SHIPPED_SCHEMA.fieldNames())
-
-
-# Change-log replica.
-
-MAP_SCHEMA = T.StructType([T.StructField("table_id", T.LongType()), T.StructField("seq", T.LongType()),
-                           T.StructField("db_name", T.StringType()), T.StructField("table_name", T.StringType())])
-REPLICA_SCHEMA = T.StructType([T.StructField("image", T.ArrayType(T.StringType())),
-                               T.StructField("copies", T.LongType())])
-
-
-def replicate_step(events: DataFrame, table_map: DataFrame, replica: DataFrame, db: str, table: str
-                   ) -> tuple[DataFrame, DataFrame]:
-    """Apply one batch of change events to the replica; return (new replica, new table map)."""
-    carried = table_map.select("seq", F.lit(None).cast("timestamp").alias("ts"), F.lit("TABLE_MAP").alias("event_type"),
-                               "table_id", "db_name", "table_name",
-                               F.lit(None).cast(events.schema["rows"].dataType).alias("rows"))
-    all_events = carried.unionByName(events.select(*carried.columns))
-    resolved = changes.resolve_change_tables(all_events, table_name=table, db_name=db)
-    new_replica = changes.apply_weighted(replica, resolved)
-    maps = events.where((F.col("event_type") == "TABLE_MAP") & F.col("table_id").isNotNull()) \
-        .select("table_id", "seq", "db_name", "table_name").unionByName(table_map)
-    latest = maps.groupBy("table_id").agg(F.max(F.struct("seq", "db_name", "table_name")).alias("m")) \
-        .select("table_id", "m.seq", "m.db_name", "m.table_name")
-    return new_replica, latest
-
-
-def run_replica(events: DataFrame, snapshot: DataFrame, maps: VersionedTable, replica: VersionedTable,
-                checkpoint: str, db: str = "shop", table: str = "member"):
-    seed = snapshot.select(F.array(*[F.col(c).cast("string") for c in MEMBER_COLUMNS]).alias("image")) \
-        .groupBy("image").agg(F.count(F.lit(1)).alias("copies"))
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        before = replica.latest_before(batch_id)
-        current = seed if before is None else replica.read(before)
-        new_replica, new_maps = replicate_step(batch, maps.read_before(batch_id), current, db, table)
-        replica.write(new_replica, batch_id)
-        maps.write(new_maps, batch_id)
-
-    return run_to_end(events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step))
-
-
-def replica_table(replica: DataFrame, null_sentinel: str | None = None) -> DataFrame:
-    """One row per copy with the member columns as text; nulls optionally written as a sentinel."""
-    cols = [F.col("image")[i].alias(c) for i, c in enumerate(MEMBER_COLUMNS)]
-    if null_sentinel is not None:
-        cols = [F.coalesce(c, F.lit(null_sentinel)).alias(n) for c, n in zip(cols, MEMBER_COLUMNS)]
-    return replica.select(*cols, F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("_x")) \
-        .drop("_x")
-
-
-def stream_replicate_members_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from larkspur.workspace import read_table
-    f = job_folders(spark, "member-replica")
-    maps = VersionedTable(spark, f["state"] + "/maps", MAP_SCHEMA)
-    replica = VersionedTable(spark, f["state"] + "/replica", REPLICA_SCHEMA)
-    snapshot = read_table(spark, tables_dir, "member_snapshot")
-    run_replica(table_stream(spark, tables_dir, "change_events", None), snapshot, maps, replica, f["checkpoint"])
-    if not replica.versions():
-        return snapshot.select(*MEMBER_COLUMNS)
-    return replica_table(replica.read_latest())
-

@@ -11,10 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute_force import plain_merge
+from larkspur.operators import changes
 from larkspur.operators.ordering import keyed_runs
+from larkspur.plans.changes import MEMBER_COLUMNS
 from larkspur.sources.keyvalue import TableKeyValueStore
-from larkspur.streaming import aligned, counts, ordered, pipes
+from larkspur.streaming import aligned, counts, ordered
 from larkspur.streaming.common import InOrder, VersionedTable, folder_stream
+from larkspur.streaming.replica import Replica, replica_table
 
 
 def _split_into_files(df, folder, order, parts, prefix="part"):
@@ -68,20 +71,21 @@ def test_word_counts_over_batches_and_restart(spark, sf01):
     assert got == {r["word"]: r["count"] for r in batch.collect()}
 
 
-def test_replica_over_batches_equals_batch_replay(spark, sf01):
-    from larkspur.operators import changes
-    from larkspur.plans.changes import MEMBER_COLUMNS
+def test_replica_over_batches_and_restart_equals_batch_replay(spark, sf01):
     events = spark.read.parquet(os.path.join(sf01, "change_events.parquet"))
-    snapshot = spark.read.parquet(os.path.join(sf01, "member_snapshot.parquet"))
-    root, src = _stage(spark, events, "seq", 5)
-    maps = VersionedTable(spark, os.path.join(root, "maps"), pipes.MAP_SCHEMA)
-    replica = VersionedTable(spark, os.path.join(root, "replica"), pipes.REPLICA_SCHEMA)
-    pipes.run_replica(_stream(spark, src, events.schema), snapshot, maps, replica, os.path.join(root, "ckpt"))
-    got = Counter(tuple(r) for r in pipes.replica_table(replica.read_latest()).collect())
-    resolved = changes.resolve_change_tables(events, table_name="member", db_name="shop")
-    final = changes.apply_changes(snapshot, resolved, MEMBER_COLUMNS)
-    want = Counter(tuple(r) for r in changes.replica_rows(final, MEMBER_COLUMNS).collect())
-    assert got == want
+    snapshot = spark.read.parquet(os.path.join(sf01, "member_snapshot.parquet")).select(*MEMBER_COLUMNS)
+    middle = events.approxQuantile("seq", [0.6], 0)[0]
+    root, src = _stage(spark, events.where(F.col("seq") <= middle), "seq", 3)
+    for rows in (events.where(F.col("seq") <= middle), events):
+        if rows is events:
+            _split_into_files(events.where(F.col("seq") > middle), src, "seq", 2, "later")
+        replica = Replica(spark, os.path.join(root, "replica"))  # a new one each time, as after a restart
+        replica.follow(_stream(spark, src, events.schema), snapshot, "shop", "member")
+        final = changes.apply_changes(snapshot, changes.resolve_change_tables(rows, table_name="member", db_name="shop"), MEMBER_COLUMNS)
+        want = Counter(tuple(r) for r in changes.replica_rows(final, MEMBER_COLUMNS).collect())
+        assert Counter(tuple(r) for r in replica_table(replica.images(), MEMBER_COLUMNS).collect()) == want
+    touched = changes.change_ops(changes.resolve_change_tables(events, table_name="member", db_name="shop")).select("image").distinct().count()
+    assert replica.effects.read(replica.effects.versions()[-1]).count() < touched  # a step stores what it changed, not the table
 
 
 def _released(frame):
