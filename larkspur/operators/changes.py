@@ -71,6 +71,26 @@ def apply_weighted(images: DataFrame, events: DataFrame) -> DataFrame:
     return live.groupBy("image").agg(F.sum("_w").alias("copies"))
 
 
+def row_history(snapshot: DataFrame, events: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every period in which a distinct row was live, with the event that began it and the one that ended it.
+
+    A row is live while the table holds a copy of it, judged after whole events. Both values of a beginning are null for rows of the
+    snapshot, and both of an end for rows that are still live.
+    """
+    first = snapshot.select(F.array(*[F.col(c).cast("string") for c in columns]).alias("image"), F.lit(-1).cast("long").alias("seq"),
+                            F.lit(True).alias("live"))
+    changed = change_ops(events).select("image", F.shiftright("_p", 1).alias("seq"), F.col("_ins").alias("live"))
+    # an event inserts after it deletes, so a row that it inserts is live afterwards
+    states = first.union(changed).groupBy("image", "seq").agg(F.max("live").alias("live")).withColumn("n", F.lit(1))
+    times = events.groupBy(F.col("seq").alias("first_seq")).agg(F.min("ts").alias("ts"))
+    periods = keyed_runs(states, "image", "seq", "live", "n").join(times, "first_seq", "left")
+    began = F.struct(F.when(F.col("first_seq") >= 0, F.col("first_seq")).alias("seq"), "ts")
+    ended = F.lead(F.struct(F.col("first_seq").alias("seq"), "ts")).over(Window.partitionBy("image").orderBy("first_seq"))
+    return periods.select("image", "live", began.alias("began"), ended.alias("ended")).where("live").select(
+        *[F.col("image")[i].alias(c) for i, c in enumerate(columns)], F.col("began.seq").alias("from_seq"), F.col("began.ts").alias("valid_from"),
+        F.col("ended.seq").alias("to_seq"), F.col("ended.ts").alias("valid_to"))
+
+
 def apply_changes(snapshot: DataFrame, events: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replay row events onto a snapshot table (see ``apply_weighted``); one output row per
     distinct final image, its columns and ``copies``."""

@@ -119,31 +119,48 @@ def name_of_code(code: Column, names: list[str]) -> Column:
     return F.when(number.between(1, len(names)), F.get(F.array(*[F.lit(x) for x in names]), number - 1))
 
 
-def trace_line(entry: Column) -> Column:
-    """One entry as text: date, time, level, prefix, service, procedure and message.
+def trace_field(entry: Column, name: str) -> Column:
+    """A field of a trace entry without its leading digit, the last one if it is repeated, or null."""
+    named = F.filter(F.split(entry, "#,#", -1), lambda f: F.substring(f, 1, 1) == FIELD_DIGITS[name])
+    return F.substring(F.try_element_at(named, F.lit(-1)), 2, 1 << 30)
 
-    The last of repeated fields counts, and a level outside 1 to 6 is the default one.
-    """
-    fields = F.split(entry, "#,#", -1)
 
-    def get(name: str) -> Column:
-        d = FIELD_DIGITS[name]
-        hit = F.try_element_at(F.filter(fields, lambda f: F.substring(f, 1, 1) == d), F.lit(-1))
-        return F.when(hit.isNotNull(), F.substring(hit, 2, 1 << 30))
+def trace_level(entry: Column) -> Column:
+    """The entry's level name; a level outside 1 to 6 is the default one."""
+    return F.coalesce(name_of_code(trace_field(entry, "level"), TRACE_LEVELS), F.lit(DEFAULT_LEVEL))
 
-    level = F.coalesce(name_of_code(get("level"), TRACE_LEVELS), F.lit(DEFAULT_LEVEL))
-    date = F.coalesce(get("date"), F.lit(" " * 10))
-    time = F.coalesce(get("time"), F.lit(" " * 12))
-    return F.concat_ws(" ", date, time, level, get("prefix"), get("service"), get("procedure"), get("message"))
 
+def trace_line(entry: Column) -> Column:
+    """One entry as text: date, time, level, prefix, service, procedure and message."""
+    date = F.coalesce(trace_field(entry, "date"), F.lit(" " * 10))
+    time = F.coalesce(trace_field(entry, "time"), F.lit(" " * 12))
+    return F.concat_ws(" ", date, time, trace_level(entry), *[trace_field(entry, c) for c in ("prefix", "service", "procedure", "message")])
 
-def decode_trace_logs(records: DataFrame, value: str = "value") -> DataFrame:
-    """Readable text per trace record, plus ``_ok``, false for records that cannot be decoded."""
+
+def trace_entries(records: DataFrame, value: str = "value") -> DataFrame:
+    """The records with their ``thread_no``, ``label`` and ``entries``, plus ``_ok``, false for records that cannot be decoded."""
     inflated = inflate_payloads(records, value)
-    entries = F.filter(F.split(F.col("body"), "#;#", -1), lambda e: F.length(e) > 0)
-    lines = F.transform(entries, trace_line)
     label = name_of_code(F.col("log_type"), LOG_TYPE_LABELS)
-    text = F.concat(F.lit("thread_no="), F.col("thread_no"), F.lit(" log_type="), label, F.lit("\n"),
-                    F.array_join(lines, "\n"))
     ok = F.col("body").isNotNull() & label.isNotNull() & F.col("thread_no").isNotNull()
-    return inflated.select(*records.columns, text.alias("text"), F.coalesce(ok, F.lit(False)).alias("_ok"))
+    entries = F.filter(F.split(F.col("body"), "#;#", -1), lambda e: F.length(e) > 0)
+    return inflated.select(*records.columns, "thread_no", label.alias("label"), entries.alias("entries"), F.coalesce(ok, F.lit(False)).alias("_ok"))
+
+
+def decode_trace_logs(records: DataFrame, value: str = "value") -> DataFrame:
+    """Readable text per trace record, plus ``_ok``, false for records that cannot be decoded."""
+    text = F.concat(F.lit("thread_no="), F.col("thread_no"), F.lit(" log_type="), F.col("label"), F.lit("\n"),
+                    F.array_join(F.transform("entries", trace_line), "\n"))
+    return trace_entries(records, value).select(*records.columns, text.alias("text"), "_ok")
+
+
+def service_errors(records: DataFrame, value: str = "value") -> DataFrame:
+    """One row per service and message pattern of the error and fatal entries, with their numbers and the offsets they span.
+
+    A pattern is the message with every number replaced by ``<n>``, so that repeats of one fault meet.
+    """
+    entries = trace_entries(records, value).where("_ok").select("offset", F.explode("entries").alias("entry"))
+    errors = entries.select("offset", trace_level(F.col("entry")).alias("level"), trace_field(F.col("entry"), "service").alias("service"),
+                            F.regexp_replace(trace_field(F.col("entry"), "message"), "[0-9]+", "<n>").alias("pattern"))
+    return errors.where(F.col("level").isin("[ERROR]", "[FATAL]")).groupBy("service", "pattern").agg(
+        F.count("*").alias("n_entries"), F.count_if(F.col("level") == "[FATAL]").alias("n_fatal"),
+        F.count_distinct("offset").alias("n_records"), F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"))

@@ -29,6 +29,11 @@ def apply_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.apply_changes(snap, ev, MEMBER_COLUMNS)
 
 
+def member_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ev = member_events(read_table(spark, tables_dir, "change_events"))
+    return changes.row_history(read_table(spark, tables_dir, "member_snapshot"), ev, MEMBER_COLUMNS)
+
+
 def explode_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return explode_change_rows(read_table(spark, tables_dir, "change_events"))
 

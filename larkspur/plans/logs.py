@@ -36,6 +36,10 @@ def inflate_payloads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("offset", "thread_no", "log_type", "body", "body_lines", "error")
 
 
+def group_service_errors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logs.service_errors(read_table(spark, tables_dir, "trace_records"))
+
+
 MONITOR_EVENT_SCHEMA = (
     "basicInfo struct<appVersion:string,appID:string,model:string,mobileOSVersion:string,mobileOS:string>, "
     "eventInfo struct<data:string,name:string,type:string>, "
