@@ -133,6 +133,18 @@ def test_neighbours_with_odd_vectors(spark, cell_rows):
     assert nearest_neighbours(rows.limit(0), "vec_id = 0").count() == 0
 
 
+def test_neighbours_are_found_when_parts_are_in_different_tasks(spark):
+    points = np.random.default_rng(5).normal(size=(3000, 16))
+    rows = spark.createDataFrame([(i, p) for i, p in enumerate(points.tolist())], "vec_id long, embedding array<double>")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {(r["query_id"], r["vec_id"]) for r in nearest_neighbours(rows, "vec_id % 100 = 0").collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    want = {(q, int(i)) for q in range(0, 3000, 100) for i in np.argsort(((points - points[q]) ** 2).sum(axis=1))[1:11]}
+    assert len(got & want) >= 0.9 * len(want)
+
+
 def test_window_entropy_is_that_of_the_best_window(spark):
     pick = random.Random(4)
     values = ["".join(pick.choice("abcdef0123") for _ in range(n)) for n in (5, 20, 21, 45)] + ["a" * 30, "", "ab" * 15]
