@@ -11,7 +11,7 @@ import pytest
 import xxhash
 
 from larkspur.llm import queries, repeat_dedup, simhash_dedup
-from larkspur.llm.license_scan import find_licenses
+from larkspur.llm.license_scan import TEMPLATES, find_licenses
 from larkspur.llm.decontamination import contaminated_words, remove_contamination
 from larkspur.workspace import read_table
 from .rows import ODD_TEXTS, documents, prose
@@ -232,3 +232,25 @@ def test_wrapped_license_notices(spark, tmp_path):
     folder, _ = written(spark, tmp_path, texts)
     found = find_licenses(spark.read.parquet(f"{folder}/documents.parquet")).orderBy("doc_id").collect()
     assert [[(b["label"], b["block"]) for b in r["blocks"]] for r in found] == [[("mit", 1)], [("gpl", 0)], [("mit", 0), ("mit", 1)], []]
+
+
+def plain_pairs(text):
+    """Every block and template that share 90 % of the template's words."""
+    lines = [(i, found) for i, line in enumerate((text or "").split("\n")) if (found := words(line))]
+    for k, (i, line) in enumerate(lines):
+        after = [w for _, found in lines[k + 1:] for w in found]
+        for t, (_, notice, *_) in enumerate(TEMPLATES):
+            wanted = set(words(notice))
+            common = len(wanted & set(line + after[:len(words(notice))]))
+            if 10 * common >= 9 * len(wanted):
+                yield t, i, round(common / len(wanted), 9)
+
+
+def test_every_block_that_reaches_the_threshold_is_paired(spark, tables, texts, tmp_path):
+    reordered = "Licensed under a Creative Commons License: this work is International, 4.0, Attribution"
+    lines = [reordered, "Copyright\nLicensed under the License of MIT", "an intro\nLicensed under the MIT License.\nMore", "Licensed under the GNU Lesser General Public License"]
+    for folder, rows in ((tables, texts), written(spark, tmp_path, ODD_TEXTS + lines)):
+        found = find_licenses(read_table(spark, folder, "documents")).collect()
+        got = {r["doc_id"]: sorted((p["template"], p["block"], round(p["share"], 9)) for p in r["pairs"]) for r in found}
+        assert got == {i: sorted(plain_pairs(text)) for i, text in rows.items()}
+    assert all(got[len(ODD_TEXTS) + i] for i in range(len(lines)))
