@@ -12,7 +12,8 @@ import numpy as np
 import pytest
 
 from larkspur.operators.logs import service_errors
-from larkspur.plans.customers import segment_customers, segment_customers_job
+from larkspur.plans.customers import recommend_products, segment_customers, segment_customers_job
+from larkspur.workspace import read_table
 
 
 def _check_segments(rows):
@@ -63,3 +64,9 @@ def test_error_groups_of_a_table_hold_every_error_line(spark, sf01):
     lines = [line for r in decode_trace_logs(records).where("_ok").select("text").collect() for line in r["text"].split("\n")[1:]]
     n = sum(r["n_entries"] for r in service_errors(records).collect())
     assert n == sum(bool(re.search(r"^.{23,24}\[(ERROR|FATAL)\]", line)) for line in lines) > 0
+
+
+def test_recommendations_do_not_depend_on_the_cells(spark, sf001):
+    items, feed = read_table(spark, sf001, "order_items"), read_table(spark, sf001, "product_feed")
+    one, many = ({tuple(r) for r in recommend_products(items, feed, cell_rows=rows).collect()} for rows in (1_000_000, 700))
+    assert one == many and len(one) > 100
