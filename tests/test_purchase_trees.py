@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from larkspur.operators import trees
 from larkspur.operators.trees import Level
 from larkspur.plans import trees as plans
+from larkspur.plans.facts import user_order_history, write_history_text
 from larkspur.plans.orders import clean_items, item_measures
 from larkspur.workspace import read_table
 
@@ -37,6 +39,16 @@ def test_a_later_leaf_replaces_the_whole_one(spark):
     assert trees.merge_trees(once, newer, "root", LEVELS, part_leaves=2).orderBy("part").collect() == once.orderBy("part").collect()
 
 
+def test_a_busy_user_fills_several_lines_of_the_history_table(spark, tmp_path):
+    items = [("busy", dt.date(2016, 1, 1 + n % 3), f"o{n:02}", "b", n, 1.5, None, "show") for n in range(25)] + [("one", None, "o", "b", 1, 2.0, "t", None)]
+    fields = "pay_dt date, order_id string, barcode string, quantity int, price double, event_type_name string, show_name string"
+    history = user_order_history(spark.createDataFrame(items, "user_id string, " + fields), part_items=10)
+    back = {r["user_id"]: r for r in write_history_text(history, f"{tmp_path}/history").collect()}
+    assert [tuple(i) for i in back["busy"]["items"]] == sorted(i[1:] for i in items[:25]) and back["busy"]["n_items"] == 25
+    assert [tuple(i) for i in back["one"]["items"]] == [items[25][1:]]
+    assert sorted(line.count("order_id") for line, in spark.read.text(f"{tmp_path}/history").collect()) == [1, 5, 10, 10]
+
+
 def test_values_along_a_path(spark):
     rows = spark.createDataFrame([
         ("u", [(1, [("a", [("x",), None, ("x",)]), ("b", [])]), (2, None)]), ("v", []), ("w", None)],
