@@ -2,14 +2,15 @@
 
 The fetch function is injected: it takes an id and returns ``(status, body)``. A 404 drops the
 row, a 502 is retried at once and a 500 after a pause, up to a bounded number of attempts; any
-other failure is kept as an error text instead of failing the job. The default fetcher issues
+other failure is kept as an error text instead of failing the job. Ids that wait after a 500 share
+their pauses: the others of a batch are fetched meanwhile. The default fetcher issues
 HTTPS GETs with certificate checks on.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -34,23 +35,42 @@ def url_fetcher(base_url: str, timeout: float = 10.0) -> Callable[[str], tuple[i
     return fetch
 
 
-def fetch_with_retries(fetch: Callable[[str], tuple[int, str | None]], entity_id: str, max_attempts: int = 5,
-                       pause_on_500: float = 0.1) -> tuple[int | None, str | None, str | None]:
-    status, body, error = None, None, None
-    for _ in range(max_attempts):
+def _ask(fetch: Callable[[str], tuple[int, str | None]], entity_id: str, attempts: int, error: str | None):
+    """Ask until an answer comes, a pause is due or no attempts are left: ``(answered, status, body, error, attempts left)``."""
+    status = None
+    while attempts:
+        attempts -= 1
         try:
             status, body = fetch(entity_id)
         except Exception as exc:
-            status, body, error = None, None, f"{type(exc).__name__}: {exc}"
-            continue
-        if status == 502:
+            status, error = None, f"{type(exc).__name__}: {exc}"
             continue
         if status == 500:
+            break
+        if status != 502:
+            return True, status, body, None if status == 200 else f"status {status}", attempts
+    return False, status, None, error, attempts
+
+
+def fetch_all(fetch: Callable[[str], tuple[int, str | None]], entity_ids: Sequence[str], max_attempts: int = 5,
+              pause_on_500: float = 0.1) -> list[tuple[int | None, str | None, str | None]]:
+    """``(status, body, error)`` for each id. Those that got a 500 are asked again together, after one pause for all."""
+    found: list = [None] * len(entity_ids)
+    waiting = [(i, max_attempts, None) for i in range(len(entity_ids))]
+    while waiting:
+        again = []
+        for i, attempts, error in waiting:
+            answered, status, body, error, left = _ask(fetch, entity_ids[i], attempts, error)
+            if answered:
+                found[i] = status, body, error
+            elif left:
+                again.append((i, left, error))
+            else:
+                found[i] = status, None, error or f"gave up after {max_attempts} attempts (last status {status})"
+        waiting = again
+        if waiting:
             time.sleep(pause_on_500)
-            continue
-        error = None if status == 200 else f"status {status}"
-        return status, body, error
-    return status, None, error or f"gave up after {max_attempts} attempts (last status {status})"
+    return found
 
 
 def enrich(ids: DataFrame, id_col: str, fetch_factory: Callable[[], Callable], partitions: int,
@@ -63,8 +83,7 @@ def enrich(ids: DataFrame, id_col: str, fetch_factory: Callable[[], Callable], p
         fetch = fetch_factory()
         for pdf in batches:
             rows = []
-            for entity_id in pdf[id_col]:
-                status, body, error = fetch_with_retries(fetch, entity_id, max_attempts)
+            for entity_id, (status, body, error) in zip(pdf[id_col], fetch_all(fetch, pdf[id_col].tolist(), max_attempts)):
                 if status == 404:
                     continue
                 rows.append((entity_id, body, status, error))

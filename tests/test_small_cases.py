@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from larkspur.operators.enrich import fetch_all
 from larkspur.operators import changes, joins, ordering, reshape, trees
 from larkspur.functions import dates, formulas
 from larkspur.operators.aggregates import collect_distinct, last_wins
@@ -226,3 +228,24 @@ def test_tree_select_and_merge(spark):
     newer = trees.build_tree(spark.createDataFrame([("u", 1, "a", 9)], "root string, d int, i string, v int"), "root", levels)
     merged = trees.flatten_tree(trees.merge_trees(tree, newer, "root", levels), "root", levels).collect()
     assert sorted((r["d"], r["i"], r["v"]) for r in merged) == [(1, "a", 9), (1, "b", 4), (2, "a", 5)]
+
+
+def test_failing_ids_share_their_pauses():
+    calls = Counter()
+
+    def fetch(name):  # a made-up service: ids are named after what it does with them
+        calls[name] += 1
+        if name == "lost" or name.startswith("late") and calls[name] == 1:
+            return 500, None
+        if name == "gate" and calls[name] < 5:
+            return 502, None
+        if name == "broken":
+            raise OSError("no route")
+        return (404, None) if name == "unknown" else (200, name)
+
+    late = [f"late{i}" for i in range(200)]
+    start = time.perf_counter()
+    found = fetch_all(fetch, [*late, "lost", "gate", "broken", "unknown"], pause_on_500=0.05)
+    assert time.perf_counter() - start < 2
+    assert found[:200] == [(200, name, None) for name in late]
+    assert found[200:] == [(500, None, "gave up after 5 attempts (last status 500)"), (200, "gate", None), (None, None, "OSError: no route"), (404, None, "status 404")]
