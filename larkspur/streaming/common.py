@@ -19,27 +19,30 @@ from larkspur.workspace import work_dir
 
 
 def folder_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None = None,
-                  max_files: int | None = 1, fmt: str = "parquet") -> DataFrame:
-    """A file stream of ``folder``, taking at most ``max_files`` new files per micro-batch."""
+                  max_files: int | None = 1, fmt: str = "parquet", max_bytes: int | None = None) -> DataFrame:
+    """A file stream of ``folder``, taking at most ``max_files`` new files, or about ``max_bytes``, per micro-batch."""
     r = spark.readStream.schema(schema).format(fmt)
     if glob:
         r = r.option("pathGlobFilter", glob)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
+    if max_bytes:
+        r = r.option("maxBytesPerTrigger", max_bytes)
     return r.load(folder)
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = 1) -> DataFrame:
-    """A landed topic table ``<tables_dir>/<name>.parquet`` read as a stream.
+def table_stream(spark: SparkSession, tables_dir: str, name: str, max_bytes: int | None = 1 << 30) -> DataFrame:
+    """A landed topic table ``<tables_dir>/<name>.parquet`` read as a stream, about ``max_bytes`` of files per micro-batch.
 
+    Every micro-batch loads and commits the whole state, so their number must not follow that of the files.
     Files come in the order of their modification times, which need not be that of their rows. Jobs that depend on the order
-    pass ``max_files=None``: all files that have landed then form one micro-batch, ordered by its own column.
+    pass ``max_bytes=None``: all files that have landed then form one micro-batch, ordered by its own column.
     """
     path = os.path.join(tables_dir, f"{name}.parquet")
     schema = spark.read.parquet(path).schema
     if os.path.isdir(path):
-        return folder_stream(spark, path, schema, None, max_files)
-    return folder_stream(spark, tables_dir, schema, f"{name}.parquet", max_files)
+        return folder_stream(spark, path, schema, None, None, max_bytes=max_bytes)
+    return folder_stream(spark, tables_dir, schema, f"{name}.parquet", None, max_bytes=max_bytes)
 
 
 def run_to_end(writer) -> StreamingQuery:

@@ -16,7 +16,7 @@ from larkspur.operators.ordering import keyed_runs
 from larkspur.plans.changes import MEMBER_COLUMNS
 from larkspur.sources.keyvalue import TableKeyValueStore
 from larkspur.streaming import aligned, counts, ordered
-from larkspur.streaming.common import InOrder, VersionedTable, folder_stream
+from larkspur.streaming.common import InOrder, VersionedTable, folder_stream, table_stream
 from larkspur.streaming.replica import Replica, replica_table
 
 
@@ -125,3 +125,11 @@ def test_aligned_merge_over_batches_and_restart(spark, sf01):
     assert run() == Counter({r: n for r, n in want.items() if r[0] < 700})  # later rows wait for the missing ones
     _split_into_files(feeds.where("seq >= 700 and seq < 1400"), src, "seq", 2, "late")
     assert run() == want == _released(aligned.all_released(state, released, waiting, 8))
+
+
+def test_small_files_share_a_micro_batch(spark, sf001, tmp_path):
+    spark.read.parquet(f"{sf001}/reading_logs.parquet").repartition(12).write.parquet(f"{tmp_path}/reading_logs.parquet")
+    store = TableKeyValueStore(spark, f"{tmp_path}/store")
+    counts.run_daily_reading_time(table_stream(spark, str(tmp_path), "reading_logs"), store, f"{tmp_path}/checkpoint")
+    assert len([f for f in os.listdir(f"{tmp_path}/store") if f.startswith("version=")]) == 1
+    assert store.read().count() > 0
