@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from larkspur.operators.cleaning import blank_to_null
 from larkspur.operators.joins import optional_join
-from larkspur.operators.trees import Level, Step, build_tree, map_leaves, merge_trees, select_leaves, values_at_path
+from larkspur.operators.trees import Level, Step, build_tree, map_leaves, merge_trees, number_parts, select_leaves, values_at_path
 from larkspur.plans.dimensions import latest_shows, upsert_product_dimension
 from larkspur.plans.orders import clean_items, item_measures, latest_events
 from larkspur.workspace import read_table, work_dir
@@ -34,8 +34,12 @@ def purchase_leaves(order_items: DataFrame, promotions: DataFrame) -> DataFrame:
 
 
 def branched_leaves(order_items: DataFrame, product_feed: DataFrame, shows: DataFrame, promotions: DataFrame) -> DataFrame:
-    """The order nodes with what belongs to them as branches: product, coupon, event and the three show roles."""
+    """The order nodes with what belongs to them as branches: product, coupon, event and the three show roles.
+
+    Their parts of the trees are numbered before the branches are joined, so only the ids are shuffled for that.
+    """
     items = item_measures(order_items, promotions, keep=["show_id", "preview_show_id", "replay_show_id", "coupon_id", "event_id"])
+    items = number_parts(items, "user_id", [level.key for level in BRANCHED_TREE], PART_ORDERS)
     for name in ("show_id", "preview_show_id", "replay_show_id", "coupon_id", "event_id"):
         items = items.withColumn(name, blank_to_null(name))
     products = upsert_product_dimension(product_feed).select(F.col("dw_src_id").alias("_barcode"), "product_name", "category_1", "category_2")

@@ -28,6 +28,19 @@ def test_trees_are_cut_into_parts(spark):
         assert joined == sorted((d, i, v) for r, d, i, v, _ in rows if r == root)
 
 
+def test_numbering_parts_shuffles_the_rows_once(spark):
+    rows = spark.createDataFrame([(root, d, f"i{n}", n, None) for n in range(6) for root, d in (("u", None), ("u", 1), (None, None))], FORM)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        numbered = trees.number_parts(rows, "root", ["d", "i"], 4)
+        plan = numbered._jdf.queryExecution().executedPlan().toString()
+        found = Counter((r["root"], r["part"]) for r in numbered.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert found == {("u", 1): 4, ("u", 2): 4, ("u", 3): 4, (None, 1): 4, (None, 2): 2}
+    assert plan.count("Exchange hashpartitioning") == 4  # one for the rows, three for the counts
+
+
 def test_a_later_leaf_replaces_the_whole_one(spark):
     def tree(*rows):
         return trees.build_tree(spark.createDataFrame([("u", *r, None) for r in rows], FORM), "root", LEVELS, part_leaves=2)
