@@ -22,6 +22,7 @@ before the window's start, i.e. on the order's first day inside the window.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -38,6 +39,9 @@ CALENDAR_BROADCAST_ROWS = 2_000_000
 # Join key of the calendar rows that give a user every cut; no day number is this small.
 FILL_KEY = -(10 ** 9)
 
+# What a forest keeps in memory for the records of one task.
+TASK_BYTES = 256 * 1024 ** 2
+
 TOTALS = ["revenue", "base_revenue", "discount_amount", "coupon_cnt", "event_pe_cnt", "event_ste_cnt"]
 
 
@@ -285,6 +289,18 @@ def assemble_vectors(order_items: DataFrame, promotions: DataFrame | None = None
     return vec.withColumn("features_array", vector_to_array("features"))
 
 
+def even_records(records: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """Training records dealt out so that what a forest keeps of one task's records has a bound.
+
+    A forest keeps every feature of a record as a number, zeros included. Stored vectors are far smaller, so one part of a file can hold millions.
+    """
+    one = records.select("features").first()
+    if one is None:
+        return records
+    parts = math.ceil(records.count() * (4 * len(one["features"]) + 200) / task_bytes)
+    return records if parts <= 1 else records.repartition(max(parts, records.sparkSession.sparkContext.defaultParallelism), "user_id")
+
+
 def train_purchase_classifier(order_items: DataFrame, promotions: DataFrame | None = None, cal: Calendar | None = None,
                               num_trees: int = 10, seed: int = 7) -> DataFrame:
     """Fit a random forest on the train records and score the test records.
@@ -300,7 +316,7 @@ def train_purchase_classifier(order_items: DataFrame, promotions: DataFrame | No
     train = rows.where("ds_kind = 'train'")
     test = rows.where("ds_kind = 'test'")
     model = RandomForestClassifier(numTrees=num_trees, seed=seed, labelCol="label",
-                                   featuresCol="features").fit(train)
+                                   featuresCol="features").fit(even_records(train))
     # Score with a copy: the fitted model keeps a training summary that refers to the session,
     # and scoring ships the model to the executors.
     model = model.copy()

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from larkspur.plans.calendar import Calendar
 from larkspur.plans.dimensions import model_product_table
-from larkspur.plans.features import TOTALS, TRACKED_BARCODES, _daily_user_totals, _windows, shop_calendar, window_totals
+from larkspur.plans.features import TOTALS, TRACKED_BARCODES, _daily_user_totals, _windows, even_records, shop_calendar, window_totals
 from larkspur.plans.orders import item_measures
 from larkspur.workspace import read_table, work_dir
 
@@ -99,7 +99,7 @@ def store_training_set(records: DataFrame, path: str) -> DataFrame:
 def fit_and_score(stored: DataFrame, path: str, num_trees: int = 10, seed: int = 7) -> DataFrame:
     """Fit a random forest on the stored train records and store the scores of the test records under ``path``."""
     forest = RandomForestClassifier(numTrees=num_trees, seed=seed, labelCol="label", featuresCol="features")
-    model = forest.fit(stored.where("ds_kind = 'train'")).copy()  # the copy leaves the session's training summary behind
+    model = forest.fit(even_records(stored.where("ds_kind = 'train'"))).copy()  # the copy leaves the session's training summary behind
     scored = model.transform(stored.where("ds_kind = 'test'"))
     scored.select("user_id", "anchor_dt", "label", vector_to_array("probability").alias("probability"), "prediction").write.parquet(path)
     return stored.sparkSession.read.parquet(path)

@@ -41,3 +41,13 @@ def test_training_set_equals_the_window_tables(spark, sf001, tmp_path):
     assert stored.where(F.col("label").isNull()).count() == 0
     scores = training.fit_and_score(stored, str(tmp_path / "scores"))
     assert scores.count() == found.where("ds_kind = 'test'").count()
+
+
+def test_a_forest_gets_its_records_in_parts_of_bounded_size(spark, tmp_path):
+    records = spark.range(3000).selectExpr("cast(id % 1000 as string) user_id", "date'2016-01-01' anchor_dt", "cast(id % 2 as int) label", "'train' ds_kind",
+                                           "200 size", "array(cast(id % 200 as int)) indices", "array(1d) values")
+    stored = training.store_training_set(records.coalesce(1), str(tmp_path / "records"))
+    dealt = features.even_records(stored, task_bytes=100_000)  # a record takes 1,000 bytes
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) <= 200
+    assert features.even_records(stored).rdd.getNumPartitions() == stored.rdd.getNumPartitions()
