@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from larkspur.plans import features, training
 from larkspur.plans.dimensions import model_product_table
 from larkspur.workspace import read_table
+from test_built_orders import SCHEMA, _row
 
 
 def test_training_set_equals_the_window_tables(spark, sf001, tmp_path):
@@ -51,3 +54,19 @@ def test_a_forest_gets_its_records_in_parts_of_bounded_size(spark, tmp_path):
     sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 3000 and max(sizes) <= 200
     assert features.even_records(stored).rdd.getNumPartitions() == stored.rdd.getNumPartitions()
+
+
+def test_a_day_is_not_copied_into_each_window(spark):
+    days = [dt.date(2015, 7, 1) + dt.timedelta(days=9 * n) for n in range(41)]
+    rows = [_row((d.year, d.month, d.day), user, f"{user}-{n // 2}", f"b{n % 3}", qty=n) for user in ("u1", "u2", "u3") for n, d in enumerate(days)]
+    promotions = spark.createDataFrame([], "event_id string, type_name string, event_name string, create_dt date")
+    groups = spark.createDataFrame([("b0", 5), ("b1", 7)], "barcode string, category_1_dw_id long")
+    found = training.training_set(spark.createDataFrame(rows, SCHEMA), promotions, groups)
+    assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
+    whole = sorted(found.collect())
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")  # a user's days come in several batches
+    try:
+        assert sorted(found.collect()) == whole
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(whole) == 3 * len({r["anchor_dt"] for r in whole}) and any(r["indices"] for r in whole)
