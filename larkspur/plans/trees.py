@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from larkspur.operators.cleaning import blank_to_null
 from larkspur.operators.joins import optional_join
-from larkspur.operators.trees import Level, Step, build_tree, map_leaves, merge_trees, number_parts, select_leaves, values_at_path
+from larkspur.operators.trees import Level, Step, build_tree, map_leaves, merge_trees, number_parts, select_leaves, values_at_paths
 from larkspur.plans.dimensions import latest_shows, upsert_product_dimension
 from larkspur.plans.orders import clean_items, item_measures, latest_events
 from larkspur.workspace import read_table, work_dir
@@ -33,13 +33,25 @@ def purchase_leaves(order_items: DataFrame, promotions: DataFrame) -> DataFrame:
     return item_measures(order_items, promotions).withColumnRenamed("pay_dt", "dw_dt")
 
 
+def numbered_items(items: DataFrame, part_orders: int = PART_ORDERS) -> DataFrame:
+    """Items with their ``part`` of the user's tree. Only users whose items fill more than one part have theirs shuffled and sorted for it.
+
+    There is at most one such user per ``part_orders`` items, so their ids are few enough to broadcast.
+    """
+    busy = F.broadcast(items.groupBy("user_id").count().where(F.col("count") > part_orders).select("user_id"))
+    numbered = number_parts(items.join(busy, "user_id", "left_semi"), "user_id", [level.key for level in BRANCHED_TREE], part_orders)
+    return items.join(busy, "user_id", "left_anti").withColumn("part", F.lit(1)).unionByName(numbered)
+
+
 def branched_leaves(order_items: DataFrame, product_feed: DataFrame, shows: DataFrame, promotions: DataFrame) -> DataFrame:
     """The order nodes with what belongs to them as branches: product, coupon, event and the three show roles.
 
-    Their parts of the trees are numbered before the branches are joined, so only the ids are shuffled for that.
+    Their parts of the trees are numbered before the branches are joined, so only the ids are shuffled for that. The items are stored first, as
+    numbering reads them several times.
     """
-    items = item_measures(order_items, promotions, keep=["show_id", "preview_show_id", "replay_show_id", "coupon_id", "event_id"])
-    items = number_parts(items, "user_id", [level.key for level in BRANCHED_TREE], PART_ORDERS)
+    stored = f"{work_dir(order_items.sparkSession, 'purchase-items')}/items"
+    item_measures(order_items, promotions, keep=["show_id", "preview_show_id", "replay_show_id", "coupon_id", "event_id"]).write.parquet(stored)
+    items = numbered_items(order_items.sparkSession.read.parquet(stored))
     for name in ("show_id", "preview_show_id", "replay_show_id", "coupon_id", "event_id"):
         items = items.withColumn(name, blank_to_null(name))
     products = upsert_product_dimension(product_feed).select(F.col("dw_src_id").alias("_barcode"), "product_name", "category_1", "category_2")
@@ -68,10 +80,7 @@ def build_tree_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def values_at_path_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The coupons and live shows in all purchase trees."""
-    trees = _purchase_trees(spark, tables_dir)
-    found = [values_at_path(trees, path, ["user_id"]).select("user_id", F.lit(path).alias("path"), "value")
-             for path in ("days.products.orders.coupon.coupon_id", "days.products.orders.show.show_id")]
-    return found[0].unionByName(found[1])
+    return values_at_paths(_purchase_trees(spark, tables_dir), ["days.products.orders.coupon.coupon_id", "days.products.orders.show.show_id"], ["user_id"])
 
 
 def plain_tree(order_items: DataFrame, late: int) -> DataFrame:

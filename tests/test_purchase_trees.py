@@ -71,6 +71,22 @@ def test_values_along_a_path(spark):
     assert {tuple(r) for r in trees.values_at_path(rows, "days.d", ["id"]).collect()} == {("u", 1), ("u", 2), ("w", None)}
 
 
+def test_several_paths_read_the_trees_once(spark):
+    rows = [("u", d, f"i{n}", n, [(f"t{n}",)]) for d in (1, 2) for n in range(3)]
+    tree = trees.build_tree(spark.createDataFrame(rows, FORM), "root", LEVELS, part_leaves=2)
+    found = trees.values_at_paths(tree, ["days.items.i", "days.items.tags.t"], ["root"])
+    assert Counter(tuple(r) for r in found.collect()) == Counter(
+        {("u", path, f"{kind}{n}"): 2 for path, kind in (("days.items.i", "i"), ("days.items.tags.t", "t")) for n in range(3)})
+    assert "Union" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_items_of_busy_users_are_numbered_in_order(spark):
+    rows = [(user, dt.date(2016, 1, 1 + n % 2), f"b{n % 3}", f"o{n:02}") for user, size in (("busy", 25), ("exact", 10), ("one", 1)) for n in range(size)]
+    items = spark.createDataFrame(rows, "user_id string, pay_dt date, barcode string, order_id string").repartition(3)
+    found = {(r["user_id"], r["pay_dt"], r["barcode"], r["order_id"]): r["part"] for r in plans.numbered_items(items, part_orders=10).collect()}
+    assert found == {row: 1 + place // 10 for user in ("busy", "exact", "one") for place, row in enumerate(sorted(r for r in rows if r[0] == user))}
+
+
 def test_merged_purchase_trees_equal_those_of_all_items(spark, sf001):
     merged, items = plans.merge_trees_job(spark, sf001), read_table(spark, sf001, "order_items")
     whole = plans.plain_tree(items, late=0)
