@@ -9,6 +9,7 @@ from itertools import combinations
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from larkspur.llm import queries, repeat_dedup, simhash_dedup
 from larkspur.llm.license_scan import TEMPLATES, find_licenses
@@ -157,6 +158,23 @@ def test_repeated_strings_around_the_least_length(spark, group_rows):
     assert got == plain_repeats(texts, 100)
 
 
+def test_a_very_common_passage_is_spread_over_tasks(spark):
+    line = prose(12, 30) + "\n"
+    texts = [prose(100 + i, 12) + line * 12 + prose(500 + i, 12) for i in range(160)]
+    rows = documents(spark, texts).repartition(8)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        found = repeat_dedup.repeated_spans(rows, length=100, group_rows=50).groupBy("repeat", F.spark_partition_id().alias("task")).count()
+        in_tasks = found.groupBy("repeat").agg(F.sum("count").alias("all"), F.max("count").alias("most")).orderBy(F.desc("all")).first()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert in_tasks["all"] >= 160 * 10 and in_tasks["most"] <= in_tasks["all"] / 2
+    got = {r["row_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], hashlib.sha256(r["kept"]).hexdigest())
+           for r in repeat_dedup.remove_repeats(rows, length=100, group_rows=50).collect()}
+    assert got == plain_repeats(dict(enumerate(texts)), 100)
+
+
 def test_long_texts_are_cut_into_pieces_without_loss(monkeypatch):
     text = prose(11, 900).encode()
     places, hashes = repeat_dedup.anchor_positions(text, 400)
